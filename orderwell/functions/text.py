@@ -34,7 +34,7 @@ def is_true_text(c: Column | str) -> Column:
 def name_key(c: Column | str) -> Column:
     """Lower-case letters and digits of a name; case, spaces and punctuation dropped."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(col), r"[^\p{L}\p{N}]", "")
+    return F.regexp_replace(F.lower(col), r"[^\p{L}\p{Nd}]", "")
 
 
 def like_contains_pattern(text: str) -> str:

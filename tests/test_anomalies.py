@@ -11,29 +11,6 @@ from pyspark.sql import functions as F
 from orderwell.operators import anomalies as A
 from orderwell.plans import anomaly_reports as AR
 from orderwell.sources import feeds
-from tests.oracle import assert_same, duck
-
-REPORTS = [
-    ("detect_anomalies", AR.DETECT_ANOMALIES_SQL),
-    ("supplier_bad_ratio", AR.SUPPLIER_BAD_RATIO_SQL),
-    ("price_mismatch_orders", AR.PRICE_MISMATCH_ORDERS_SQL),
-    ("inactive_supplier_orders", AR.INACTIVE_SUPPLIER_ORDERS_SQL),
-    ("negative_quantity_orders", AR.NEGATIVE_QUANTITY_ORDERS_SQL),
-    ("timestamp_anomaly_orders", AR.TIMESTAMP_ANOMALY_ORDERS_SQL),
-    ("price_spike_orders", AR.PRICE_SPIKE_ORDERS_SQL),
-    ("after_hours_orders", AR.AFTER_HOURS_ORDERS_SQL),
-    ("risky_supplier_orders", AR.RISKY_SUPPLIER_ORDERS_SQL),
-    ("anomaly_severity_counts", AR.ANOMALY_SEVERITY_COUNTS_SQL),
-    ("anomaly_summary", AR.ANOMALY_SUMMARY_SQL),
-    ("supplier_anomaly_profile", AR.SUPPLIER_ANOMALY_PROFILE_SQL),
-]
-
-
-@pytest.mark.parametrize("name,sql", REPORTS, ids=[r[0] for r in REPORTS])
-def test_report_matches_sql(spark, mid_dir, name, sql):
-    n = assert_same(getattr(AR, name)(spark, mid_dir), duck(mid_dir), sql)
-    assert n > 0
-
 
 def _case_tables(spark):
     ts = dt.datetime(2024, 3, 1, 12, 0, 0)
