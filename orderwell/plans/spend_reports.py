@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.functions.text import strip_ws
 from orderwell.operators import stats as S
 from orderwell.operators import suppliers as SP
 from orderwell.operators.search import listing_rows
 from orderwell.plans import inputs
 from orderwell.sources import ingest
 
-TOTAL_COLUMNS = ("supplier_id", "status", "created_at", "updated_at", "total_price", "warehouse", "product_id", "unit_price")
-
-
 def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return inputs.orders(spark, data_dir, columns)
 
@@ -220,3 +216,43 @@ WITH k AS (SELECT id AS supplier_id, name, regexp_replace(lower(name), '[^\p{L}\
            FROM supplier_records),
 g AS (SELECT name_key, count(DISTINCT supplier_id) AS n FROM k WHERE name_key <> '' GROUP BY 1 HAVING count(DISTINCT supplier_id) > 1)
 SELECT supplier_id, name, name_key, CAST(n AS BIGINT) AS group_size FROM k JOIN g USING (name_key)"""
+
+
+def list_suppliers(
+    spark: SparkSession, data_dir: str, limit: int = 20, offset: int = 0, load_ts=ingest.DEFAULT_LOAD_TS
+) -> DataFrame:
+    """One page of typed suppliers in id order, with the total supplier count."""
+    from orderwell.operators.search import page
+
+    typed = ingest.ingest_suppliers(inputs.feed(spark, data_dir, "supplier_records"), load_ts)
+    n = max(1, min(int(limit), 10_000))
+    o = max(0, int(offset))
+    rows = page(typed, [F.col("id").asc()], n, o)
+    return rows.withColumn("total", typed.select(F.count(F.lit(1))).scalar().cast("bigint"))
+
+
+# Typed suppliers as the ingest rules read them (load time 2025-01-01 00:00:00 UTC).
+TYPED_SUPPLIERS_SQL = r"""
+WITH ts AS (
+  SELECT regexp_replace(id, '^\s+|\s+$', '', 'g') AS id, coalesce(name, '') AS name, email,
+         CASE WHEN regexp_matches(regexp_replace(rating, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$')
+              THEN TRY_CAST(regexp_replace(rating, '^\s+|\s+$', '', 'g') AS DECIMAL(9,4)) END AS rating,
+         country,
+         coalesce(lower(regexp_replace(active, '^\s+|\s+$', '', 'g')) = 'true', false) AS active,
+         coalesce(CASE WHEN regexp_matches(regexp_replace(created_at, '^\s+|\s+$', '', 'g'),
+                    '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$')
+                  THEN TRY_CAST(regexp_replace(created_at, '^\s+|\s+$', '', 'g') AS TIMESTAMPTZ) END,
+                  TIMESTAMPTZ '2025-01-01 00:00:00+00') AS created_at
+  FROM supplier_records WHERE regexp_replace(id, '^\s+|\s+$', '', 'g') <> '')
+"""
+
+LIST_SUPPLIERS_SQL = TYPED_SUPPLIERS_SQL + """
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS position, ts.*,
+                      CAST(count(*) OVER () AS BIGINT) AS total FROM ts)
+WHERE position <= 20"""
+
+SUPPLIER_SUMMARY_SQL = TYPED_SUPPLIERS_SQL + """,
+o AS (SELECT DISTINCT ON (id) * FROM purchase_orders),
+a AS (SELECT supplier_id, count(*) AS n, sum(total_price) AS rev FROM o GROUP BY 1)
+SELECT ts.*, CAST(coalesce(a.n, 0) AS BIGINT) AS order_count, CAST(coalesce(a.rev, 0) AS DECIMAL(28,2)) AS total_revenue
+FROM ts LEFT JOIN a ON a.supplier_id = ts.id"""
