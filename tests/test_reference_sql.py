@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 
-MODULES = ("anomaly_reports", "spend_reports", "order_search", "category_reports", "loading")
+MODULES = ("anomaly_reports", "spend_reports", "order_search", "category_reports", "loading", "command_jobs")
 
 
 def _cases():
