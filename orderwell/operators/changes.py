@@ -396,3 +396,29 @@ def route_events(order_events: DataFrame, bulk_events: DataFrame, subscriptions:
     )
     events = orders_ev.unionByName(bulk_ev)
     return events.join(listens, "_key", "inner").select("event_type", "event_ref", "subscriber_id", "payload")
+
+
+def list_commands(ids: DataFrame, action: str, ts) -> DataFrame:
+    """One list of ids (``pos``, ``order_id``) as commands of a single job with one action and time."""
+    when = ts if isinstance(ts, Column) else F.to_timestamp(F.lit(str(ts)))
+    return ids.select(
+        F.lit("list").alias("job_id"),
+        F.lit(0).cast("bigint").alias("seq"),
+        when.alias("ts"),
+        F.lit(action).alias("action"),
+        F.col("pos").cast("int").alias("pos"),
+        "order_id",
+    )
+
+
+def bulk_action(orders: DataFrame, ids: DataFrame, action: str, ts) -> tuple[DataFrame, DataFrame]:
+    """Apply one action to a list of ids in list order: (outcomes, updated orders).
+
+    Outcomes: ``pos``, ``order_id``, ``outcome``, ``status``, ``flagged``,
+    ``version`` right after each position.
+    """
+    if action not in ACTIONS:
+        raise ValueError(f"unknown bulk action: {action!r}")
+    full = bulk_outcomes(orders, list_commands(ids, action, ts))
+    outcomes = full.select("pos", "order_id", "outcome", "status", "flagged", "version")
+    return outcomes, bulk_changed_orders(orders, full)

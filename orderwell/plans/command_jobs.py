@@ -167,3 +167,13 @@ SELECT job_id, CAST(coalesce(len(order_ids), 0) AS INTEGER) AS n_ids,
             WHEN order_ids IS NULL OR len(order_ids) = 0 THEN 'no_ids'
             WHEN action IS NULL OR action NOT IN ('approve', 'reject', 'flag') THEN 'invalid_action' END AS error
 FROM p"""
+
+
+def run_bulk_action(
+    spark: SparkSession, orders: DataFrame, ids: DataFrame, action: str, ts, out_dir: str | None = None
+) -> DataFrame:
+    """Apply ``action`` to the list ``ids`` (``pos``, ``order_id``), write the updated orders, return outcomes."""
+    target = out_dir or work_dir(spark, f"bulk-{action}")
+    full = _write(C.bulk_outcomes(orders, C.list_commands(ids, action, ts)), f"{target}/commands")
+    _write(C.bulk_changed_orders(orders, full), f"{target}/orders")
+    return full.select("pos", "order_id", "outcome", "status", "flagged", "version")
