@@ -47,15 +47,18 @@ def _state(orders: DataFrame) -> DataFrame:
     )
 
 
-def merge_orders(orders: DataFrame, changed: DataFrame) -> DataFrame:
-    """Orders with the changed rows replaced (``changed`` has ``id`` and the changed columns)."""
-    cols = orders.columns
-    set_cols = [c for c in changed.columns if c != "id"]
+def replace_rows(orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """Orders with every row whose id is in ``changed`` (full order rows) replaced by it."""
     kept = orders.join(changed.select("id"), "id", "left_anti")
-    updated = orders.join(changed, "id", "inner").select(
-        *[(changed[c] if c in set_cols else orders[c]).alias(c) for c in cols]
+    return kept.unionByName(changed.select(*orders.columns))
+
+
+def _changed_full_rows(orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """Full order rows for ``changed`` (``id`` plus the columns that changed)."""
+    set_cols = [c for c in changed.columns if c != "id"]
+    return orders.join(changed, "id", "inner").select(
+        *[(changed[c] if c in set_cols else orders[c]).alias(c) for c in orders.columns]
     )
-    return kept.unionByName(updated)
 
 
 # ---- patches -----------------------------------------------------------------
@@ -116,8 +119,8 @@ def patch_outcomes(orders: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
-def patched_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The orders after all patches: last set status and notes, last write time, version."""
+def patched_rows(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Full rows of the orders that patches changed: last set status and notes, last write time, version."""
     w = outcomes.filter(F.col("writes"))
     changed = w.groupBy(F.col("order_id").alias("id")).agg(
         F.max_by("status", F.when(F.col("status").isNotNull(), F.col("seq"))).alias("_st"),
@@ -133,7 +136,12 @@ def patched_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
         "updated_at",
         "version",
     )
-    return merge_orders(orders, rows)
+    return _changed_full_rows(orders, rows)
+
+
+def patched_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The orders after all patches."""
+    return replace_rows(orders, patched_rows(orders, outcomes))
 
 
 def resolve_patch_conflicts(orders: DataFrame, patches: DataFrame) -> DataFrame:
@@ -282,8 +290,8 @@ def bulk_outcomes(orders: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
-def bulk_changed_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The orders after the commands: status, flag, version and the time of the last write."""
+def bulk_changed_rows(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Full rows of the orders that commands wrote: status, flag, version, last write time."""
     last = F.struct("seq", "pos")
     changed = (
         outcomes.filter(F.col("writes"))
@@ -295,7 +303,12 @@ def bulk_changed_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
             F.max_by("ts", last).alias("updated_at"),
         )
     )
-    return merge_orders(orders, changed)
+    return _changed_full_rows(orders, changed)
+
+
+def bulk_changed_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The orders after the commands."""
+    return replace_rows(orders, bulk_changed_rows(orders, outcomes))
 
 
 def job_progress(jobs: DataFrame, outcomes: DataFrame) -> DataFrame:
