@@ -435,3 +435,133 @@ def bulk_action(orders: DataFrame, ids: DataFrame, action: str, ts) -> tuple[Dat
     full = bulk_outcomes(orders, list_commands(ids, action, ts))
     outcomes = full.select("pos", "order_id", "outcome", "status", "flagged", "version")
     return outcomes, bulk_changed_orders(orders, full)
+
+
+# ---- edits and bulk commands together ----------------------------------------------
+
+TIME_ORDER = ["ts", "src", "seq", "pos"]
+
+
+def replay_outcomes(orders: DataFrame, patches: DataFrame, commands: DataFrame) -> DataFrame:
+    """Apply edits and bulk commands together in time order; one row per command.
+
+    Order of application: ``ts``, then edits before bulk commands, then
+    ``seq`` and list position.  Only edits can lock an order (status exactly
+    'cancelled'), so edit outcomes do not depend on bulk commands.  A
+    successful edit that sets a status starts a new segment of the order's
+    history; inside a segment, bulk approve/reject change the status only
+    if the segment started exactly 'pending', and only the first of them
+    does.  Three running passes per order give the segment, the bulk
+    effect inside it, and the running version and status.
+
+    Columns: kind ('patch' or 'bulk'), job_id, seq, pos, ts, order_id,
+    action, requested status and notes, outcome, old_status, status after,
+    flagged, version, writes.
+    """
+    edits = patches.select(
+        F.lit(0).alias("src"), "seq", F.lit(0).alias("pos"), "ts", "order_id",
+        F.lit("patch").alias("kind"), F.lit(None).cast("string").alias("job_id"),
+        F.lit(None).cast("string").alias("action"), "status", "notes",
+    )
+    bulk = commands.select(
+        F.lit(1).alias("src"), "seq", F.col("pos").cast("int").alias("pos"), "ts", "order_id",
+        F.lit("bulk").alias("kind"), "job_id", "action",
+        F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("notes"),
+    )
+    cmds = edits.unionByName(bulk).join(_state(orders), "order_id", "left")
+    found = F.col("_found").isNotNull()
+    is_patch = F.col("src") == 0
+    when_key = F.struct(*[F.col(c) for c in TIME_ORDER])
+    valid_patch = is_patch & found & valid_status(F.col("status"))
+    first_cancel = (
+        cmds.filter(valid_patch & (F.col("status") == "cancelled"))
+        .groupBy("order_id")
+        .agg(F.min(when_key).alias("_first_cancel"))
+    )
+    cmds = cmds.join(first_cancel, "order_id", "left")
+    ok_patch = (
+        valid_patch
+        & (F.col("_s0") != "cancelled")
+        & (F.col("_first_cancel").isNull() | (when_key <= F.col("_first_cancel")))
+    )
+    opens = ok_patch & F.col("status").isNotNull()
+    cmds = cmds.select("*", ok_patch.alias("_ok"), opens.alias("_opens"))
+    one = keyed_running(
+        cmds, "order_id", TIME_ORDER,
+        counts={"_segment": F.col("_opens")},
+        lasts={"_prev_set": F.when(F.col("_opens"), F.col("status"))},
+    )
+    seg_start = F.when(F.col("_opens"), F.col("status")).otherwise(F.coalesce(F.col("_prev_set"), F.col("_s0")))
+    is_bulk_change = (
+        found & (F.col("src") == 1) & F.col("action").isin("approve", "reject") & (F.col("_seg_start") == "pending")
+    )
+    one = one.select(
+        "*",
+        seg_start.alias("_seg_start"),
+        F.concat_ws("/", F.col("order_id"), F.col("_segment").cast("string")).alias("_segkey"),
+    )
+    two = keyed_running(
+        one.select("*", is_bulk_change.alias("_change")), "_segkey", TIME_ORDER,
+        counts={"_changes": F.col("_change")},
+        firsts={"_first_change": F.when(F.col("_change"), F.col("action"))},
+    )
+    target = F.when(F.col("_first_change") == "approve", F.lit("approved")).otherwise(F.lit("rejected"))
+    status_after = (
+        F.when(~found, F.lit(None).cast("string"))
+        .when(F.col("_seg_start") != "pending", F.col("_seg_start"))
+        .when(F.col("_changes") >= 1, target)
+        .otherwise(F.lit("pending"))
+    )
+    is_flag = found & (F.col("src") == 1) & (F.col("action") == "flag")
+    writes = (
+        (F.col("_ok") & (F.col("status").isNotNull() | F.col("notes").isNotNull()))
+        | is_flag
+        | (F.col("_change") & (F.col("_changes") == 1))
+    )
+    two = two.select("*", status_after.alias("_after"), writes.alias("writes"), is_flag.alias("_flag"))
+    three = keyed_running(
+        two, "order_id", TIME_ORDER,
+        counts={"_writes": F.col("writes"), "_flags": F.col("_flag")},
+        lasts={"_before": F.col("_after")},
+    )
+    old_status = F.when(found, F.coalesce(F.col("_before"), F.col("_s0")))
+    patch_outcome = (
+        F.when(~found, F.lit("not_found"))
+        .when(~valid_status(F.col("status")), F.lit("bad_request"))
+        .when(~F.col("_ok"), F.lit("conflict"))
+        .otherwise(F.lit("ok"))
+    )
+    bulk_outcome = (
+        F.when(~found, F.lit("failed"))
+        .when(F.col("action") == "flag", F.lit("completed"))
+        .when((F.col("action") == "approve") & (F.col("_after") == "approved"), F.lit("completed"))
+        .when((F.col("action") == "reject") & (F.col("_after") == "rejected"), F.lit("completed"))
+        .otherwise(F.lit("failed"))
+    )
+    return three.select(
+        "kind", "job_id", "seq", "pos", "ts", "src", "order_id", "action", "status", "notes",
+        F.when(is_patch, patch_outcome).otherwise(bulk_outcome).alias("outcome"),
+        old_status.alias("old_status"),
+        F.col("_after").alias("status_after"),
+        F.when(found, F.col("_f0") | (F.col("_flags") >= 1)).alias("flagged"),
+        F.when(found, F.col("_v0") + F.col("_writes")).cast("int").alias("version"),
+        "writes",
+    )
+
+
+def replayed_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The orders after a replay: last status, notes set by edits, flag, version, last write time."""
+    last = F.struct(*[F.col(c) for c in TIME_ORDER])
+    w = outcomes.filter(F.col("writes"))
+    changed = w.groupBy(F.col("order_id").alias("id")).agg(
+        F.max_by("status_after", last).alias("status"),
+        F.max_by("notes", F.when(F.col("notes").isNotNull(), last)).alias("_nt"),
+        F.max_by("flagged", last).alias("flagged"),
+        F.max_by("version", last).alias("version"),
+        F.max_by("ts", last).alias("updated_at"),
+    )
+    base = orders.select("id", F.col("notes").alias("_n0"))
+    rows = changed.join(base, "id", "inner").select(
+        "id", "status", F.coalesce("_nt", "_n0").alias("notes"), "flagged", "version", "updated_at"
+    )
+    return replace_rows(orders, _changed_full_rows(orders, rows))

@@ -177,3 +177,15 @@ def run_bulk_action(
     full = _write(C.bulk_outcomes(orders, C.list_commands(ids, action, ts)), f"{target}/commands")
     _write(C.bulk_changed_orders(orders, full), f"{target}/orders")
     return full.select("pos", "order_id", "outcome", "status", "flagged", "version")
+
+
+def replay_command_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay all edits and accepted bulk jobs together in time order; return the final orders.
+
+    The per-command outcomes are written beside the final orders table.
+    """
+    target = out_dir or work_dir(spark, "replay")
+    orders = typed_orders(spark, data_dir)
+    commands = C.bulk_commands(C.accepted_jobs(parsed_jobs(spark, data_dir)))
+    outcomes = _write(C.replay_outcomes(orders, patches(spark, data_dir), commands), f"{target}/outcomes")
+    return _write(C.replayed_orders(orders, outcomes), f"{target}/orders")

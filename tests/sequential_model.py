@@ -72,3 +72,29 @@ def apply_bulk_in_order(orders: dict, commands: list[dict]) -> tuple[dict, list[
             )
         out.append(row)
     return state, out
+
+
+def replay_in_time_order(orders: dict, patches: list[dict], commands: list[dict]) -> tuple[dict, list[dict]]:
+    """Edits and bulk commands together, ordered by (ts, edits first, seq, pos)."""
+    state = {k: dict(v) for k, v in orders.items()}
+    items = [(p["ts"], 0, p["seq"], 0, "patch", p) for p in patches]
+    items += [(c["ts"], 1, c["seq"], c["pos"], "bulk", c) for c in commands]
+    items.sort(key=lambda t: t[:4])
+    out = []
+    for ts, src, seq, pos, kind, c in items:
+        o = state.get(c["order_id"])
+        row = {"src": src, "seq": seq, "pos": pos, "order_id": c["order_id"]}
+        if kind == "patch":
+            _, res = apply_patches_in_order({c["order_id"]: o} if o else {}, [c])
+            if o is not None:
+                state[c["order_id"]] = _[c["order_id"]]
+            row.update(outcome=res[0]["outcome"], version=res[0]["version"])
+        else:
+            _, res = apply_bulk_in_order({c["order_id"]: o} if o else {}, [c])
+            if o is not None:
+                state[c["order_id"]] = _[c["order_id"]]
+            row.update(outcome=res[0]["outcome"], version=res[0]["version"])
+        o2 = state.get(c["order_id"])
+        row["status_after"] = o2["status"] if o2 else None
+        out.append(row)
+    return state, out
