@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 from orderwell.session import broadcast_row_limit
 
 
+_COUNTS: dict[tuple, int] = {}
+
+
 def rows_bound(df: DataFrame) -> int:
     """Row count of a table, used as an upper bound for what is derived from it.
 
     On a Parquet scan without filters this reads only file footers and row
-    group metadata.
+    group metadata.  Counts are remembered per plan and input files for the
+    life of the process, so repeated jobs over the same feeds count once.
     """
-    return df.count()
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
 
 
 def sized_broadcast(df: DataFrame, bound: int | DataFrame) -> DataFrame:

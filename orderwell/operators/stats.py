@@ -15,6 +15,7 @@ from orderwell.functions.joins import sized_broadcast
 from orderwell.functions.money import MONEY_SUM, money_sum, safe_ratio, zero_money
 from orderwell.functions.months import month_labels, month_of
 from orderwell.functions.text import blank_to_null
+from orderwell.session import checkpoint_root
 
 UNASSIGNED = "unassigned"
 
@@ -124,7 +125,10 @@ def dashboard_stats(
     One scan and one aggregation: grouping sets over status, month, supplier
     and warehouse, each set tagged by ``grouping_id``.  The total row is a
     global aggregate over the status rows, so it exists even with no orders.
+    Runs the aggregation when called (it is checkpointed under
+    ``spark.checkpoint.dir``).
     """
+    checkpoint_root(orders.sparkSession)
     keyed = orders.select(
         "status",
         month_of("created_at").alias("month"),
@@ -143,6 +147,10 @@ def dashboard_stats(
         F.count(F.lit(1)).alias("order_count"),
         money_sum("total_price").alias("total_value"),
     )
+    # The grouped result holds one row per status, month, supplier and
+    # warehouse.  It is materialized once so that the five sections below
+    # read it instead of each re-running the aggregation.
+    sets = sets.checkpoint(eager=True)
     # grouping_id bits follow the key order: status, month, supplier_id, warehouse.
     gid = {"status": 0b0111, "month": 0b1011, "supplier": 0b1101, "warehouse": 0b1110}
 

@@ -13,6 +13,9 @@ outcomes back, which also cuts the lineage.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,20 @@ def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_orders(inputs.feed(spark, data_dir, "purchase_orders"))
 
 
+@contextmanager
+def kept(df: DataFrame):
+    """Keep ``df`` in executor memory and disk while a job reads it several times.
+
+    A lost executor's blocks are recomputed from the lineage; the data is
+    released when the job is done.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.feed(spark, data_dir, "order_patches").distinct()
 
@@ -49,9 +66,9 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def run_patches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Apply every patch; write ``outcomes``, ``orders`` and ``events`` under ``out_dir``."""
     target = out_dir or work_dir(spark, "patches")
-    orders = typed_orders(spark, data_dir)
-    outcomes = _write(C.patch_outcomes(orders, patches(spark, data_dir)), f"{target}/outcomes")
-    updated = _write(C.patched_orders(orders, outcomes), f"{target}/orders")
+    with kept(typed_orders(spark, data_dir)) as orders:
+        outcomes = _write(C.patch_outcomes(orders, patches(spark, data_dir)), f"{target}/outcomes")
+        updated = _write(C.patched_orders(orders, outcomes), f"{target}/orders")
     events = _write(C.order_updated_events(outcomes), f"{target}/events")
     return {"outcomes": outcomes, "orders": updated, "events": events}
 
@@ -92,9 +109,9 @@ def run_bulk_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     target = out_dir or work_dir(spark, "bulk")
     jobs = parsed_jobs(spark, data_dir)
     accepted = C.accepted_jobs(jobs)
-    orders = typed_orders(spark, data_dir)
-    outcomes = _write(C.bulk_outcomes(orders, C.bulk_commands(accepted)), f"{target}/outcomes")
-    updated = _write(C.bulk_changed_orders(orders, outcomes), f"{target}/orders")
+    with kept(typed_orders(spark, data_dir)) as orders:
+        outcomes = _write(C.bulk_outcomes(orders, C.bulk_commands(accepted)), f"{target}/outcomes")
+        updated = _write(C.bulk_changed_orders(orders, outcomes), f"{target}/orders")
     progress = _write(C.job_progress(accepted, outcomes), f"{target}/progress")
     events = _write(C.bulk_completed_events(progress), f"{target}/events")
     rejected = _write(
@@ -174,8 +191,9 @@ def run_bulk_action(
 ) -> DataFrame:
     """Apply ``action`` to the list ``ids`` (``pos``, ``order_id``), write the updated orders, return outcomes."""
     target = out_dir or work_dir(spark, f"bulk-{action}")
-    full = _write(C.bulk_outcomes(orders, C.list_commands(ids, action, ts)), f"{target}/commands")
-    _write(C.bulk_changed_orders(orders, full), f"{target}/orders")
+    with kept(orders):
+        full = _write(C.bulk_outcomes(orders, C.list_commands(ids, action, ts)), f"{target}/commands")
+        _write(C.bulk_changed_orders(orders, full), f"{target}/orders")
     return full.select("pos", "order_id", "outcome", "status", "flagged", "version")
 
 
@@ -185,7 +203,7 @@ def replay_command_history(spark: SparkSession, data_dir: str, out_dir: str | No
     The per-command outcomes are written beside the final orders table.
     """
     target = out_dir or work_dir(spark, "replay")
-    orders = typed_orders(spark, data_dir)
     commands = C.bulk_commands(C.accepted_jobs(parsed_jobs(spark, data_dir)))
-    outcomes = _write(C.replay_outcomes(orders, patches(spark, data_dir), commands), f"{target}/outcomes")
-    return _write(C.replayed_orders(orders, outcomes), f"{target}/orders")
+    with kept(typed_orders(spark, data_dir)) as orders:
+        outcomes = _write(C.replay_outcomes(orders, patches(spark, data_dir), commands), f"{target}/outcomes")
+        return _write(C.replayed_orders(orders, outcomes), f"{target}/orders")

@@ -36,7 +36,7 @@ def _case_tables(spark):
         ("o9", "s3", "p2", -1, Decimal("1.00"), Decimal("-1.00"), ts, ts),
         ("o10", "s3", "p2", 1, Decimal("1.00"), Decimal("1.00"), ts, ts - dt.timedelta(seconds=1)),
         ("o11", "s3", "p2", 1, Decimal("1.00"), Decimal("1.00"), ts, ts),
-        # unknown product: not checked, but counts for s1's ratio (1 of 2 -> not risky)
+        # unknown product: not checked, but counts for s1's ratio (1 of 3 -> not risky)
         ("o12", "s1", "px", 1, Decimal("1.00"), Decimal("1.00"), ts, ts),
     ]
     orders = spark.createDataFrame(rows, order_schema)
@@ -69,7 +69,7 @@ def test_rule_boundaries(spark):
     assert found["o10"][0] == ["timestamp_anomaly", "price_spike", "risky_supplier"]
     assert "o12" not in found
     ratios = {r.supplier_id: r.ratio for r in A.supplier_bad_ratio(orders, suppliers).collect()}
-    assert ratios == {"s1": 0.5, "s2": 0.0, "s3": pytest.approx(2 / 3)}
+    assert ratios == {"s1": pytest.approx(1 / 3), "s2": 0.0, "s3": pytest.approx(2 / 3)}
 
 
 def test_summary_and_counts_cover_every_rule(spark):
