@@ -46,3 +46,16 @@ def month_spine(spark: SparkSession, start: str, end: str) -> DataFrame:
 
 def in_month_range(month: Column, start: str, end: str) -> Column:
     return (month >= F.lit(start)) & (month <= F.lit(end))
+
+
+def created_in_months(start: str, end: str, column: str = "created_at") -> Column:
+    """``column`` falls in the UTC months start..end, as a range Parquet can prune row groups with."""
+    import datetime as dt
+
+    lo = _first_day(start)
+    hi = _first_day(end)
+    after = date(hi.year + (hi.month == 12), hi.month % 12 + 1, 1)
+    utc = dt.timezone.utc
+    return (F.col(column) >= F.lit(dt.datetime(lo.year, lo.month, 1, tzinfo=utc))) & (
+        F.col(column) < F.lit(dt.datetime(after.year, after.month, 1, tzinfo=utc))
+    )

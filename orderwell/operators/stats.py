@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderwell.functions.joins import sized_broadcast
 from orderwell.functions.money import MONEY_SUM, money_sum, safe_ratio, zero_money
-from orderwell.functions.months import month_labels, month_of
+from orderwell.functions.months import created_in_months, month_labels, month_of
 from orderwell.functions.text import blank_to_null
 from orderwell.session import checkpoint_root
 
@@ -55,7 +55,8 @@ def stats_by_status(orders: DataFrame) -> DataFrame:
 def stats_by_month(orders: DataFrame, start: str = "2023-01", end: str = "2024-12") -> DataFrame:
     """``month``, ``order_count``, ``revenue`` for every month of the range, zeros included."""
     per = (
-        orders.select(month_of("created_at").alias("month"), "total_price")
+        orders.filter(created_in_months(start, end))
+        .select(month_of("created_at").alias("month"), "total_price")
         .filter(month_range_filter(F.col("month"), start, end))
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("order_count"), money_sum("total_price").alias("revenue"))

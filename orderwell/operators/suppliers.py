@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderwell.functions.joins import sized_broadcast
 from orderwell.functions.money import money_lit, money_sum, safe_ratio
-from orderwell.functions.months import month_labels, month_of
+from orderwell.functions.months import created_in_months, month_labels, month_of
 from orderwell.functions.text import name_key
 
 MICROS_PER_DAY = 86_400_000_000.0
@@ -179,7 +179,8 @@ def supplier_monthly_trend(
     """
     months = month_labels(start, end)
     counts = (
-        orders.select("supplier_id", month_of("created_at").alias("month"))
+        orders.filter(created_in_months(start, end))
+        .select("supplier_id", month_of("created_at").alias("month"))
         .filter(F.col("month").isin(months) if months else F.lit(False))
         .groupBy("supplier_id", "month")
         .agg(F.count(F.lit(1)).alias("order_count"))
@@ -244,6 +245,7 @@ def similar_supplier_names(raw_suppliers: DataFrame) -> DataFrame:
         .agg(F.count_distinct("supplier_id").alias("group_size"))
         .filter(F.col("group_size") > 1)
     )
+    sizes = sized_broadcast(sizes, raw_suppliers)
     return keyed.join(sizes, "name_key", "inner").select("supplier_id", "name", "name_key", "group_size")
 
 
