@@ -207,3 +207,36 @@ def anomaly_json(anomalies: DataFrame) -> DataFrame:
             F.struct("order_id", "anomaly_types", "severity"), {"ignoreNullFields": "false"}
         ).alias("json"),
     )
+
+
+def category_anomaly_rollup(checked: DataFrame, product_categories: DataFrame, closure: DataFrame) -> DataFrame:
+    """Per category: checked and anomalous orders at or below it, by severity.
+
+    ``product_categories`` has ``product_id`` and ``category_id`` as
+    delivered; ``closure`` has ``ancestor_id`` and ``category_id``.  Orders
+    are counted by their product's category first (a partial aggregate), so
+    only category-sized rows meet the closure.  Each order counts once per
+    category above it.
+    """
+    types = R.anomaly_types({name: F.col(name) for name in R.RULES})
+    graded = checked.select("product_id", types.alias("t")).select(
+        "product_id",
+        F.when(F.size("t") > 0, R.severity(F.col("t"))).alias("severity"),
+    )
+    cats = sized_broadcast(product_categories.select("product_id", "category_id"), product_categories)
+    direct = (
+        graded.join(cats, "product_id", "inner")
+        .filter(F.col("category_id").isNotNull())
+        .groupBy("category_id")
+        .agg(
+            F.count(F.lit(1)).alias("checked"),
+            F.count("severity").alias("anomalous"),
+            *[F.count_if(F.col("severity") == s).alias(s) for s in R.SEVERITIES],
+        )
+    )
+    rolled = closure.join(direct, "category_id", "left").groupBy("ancestor_id").agg(
+        F.coalesce(F.sum("checked"), F.lit(0)).cast("bigint").alias("checked_orders"),
+        F.coalesce(F.sum("anomalous"), F.lit(0)).cast("bigint").alias("anomalous_orders"),
+        *[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(f"{s}_orders") for s in R.SEVERITIES],
+    )
+    return rolled.withColumnRenamed("ancestor_id", "category_id")

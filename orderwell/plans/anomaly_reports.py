@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.operators import anomalies as A
+from orderwell.plans.category_reports import CATEGORIES_SQL
 from orderwell.plans import inputs
 from orderwell.session import work_dir
 from orderwell.sources.export import write_json_lines
@@ -75,6 +76,18 @@ def supplier_anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.supplier_anomaly_profile(_checked(spark, data_dir))
 
 
+def category_anomaly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked and anomalous orders per category subtree, by severity grade."""
+    from orderwell.operators.hierarchy import category_closure
+    from orderwell.sources.ingest import ingest_categories
+
+    categories = ingest_categories(inputs.feed(spark, data_dir, "product_categories"))
+    product_categories = inputs.feed(spark, data_dir, "catalog_products").select(
+        F.col("id").alias("product_id"), "category_id"
+    )
+    return A.category_anomaly_rollup(_checked(spark, data_dir), product_categories, category_closure(categories))
+
+
 def export_anomaly_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the anomaly report as JSON lines into ``out_dir`` and return the lines.
 
@@ -190,3 +203,24 @@ SELECT supplier_id,
        CAST(count(*) FILTER (WHERE after_hours) AS BIGINT) AS after_hours,
        CAST(count(*) FILTER (WHERE risky_supplier) AS BIGINT) AS risky_supplier
 FROM c GROUP BY supplier_id"""
+
+# The category walk of the category reports, then the checked orders above.
+CATEGORY_ANOMALY_ROLLUP_SQL = (
+    CATEGORIES_SQL.rstrip()
+    + ","
+    + CHECKED_ORDERS_SQL.replace("\nWITH o AS", "\no AS", 1)
+    + """,
+g AS (SELECT a.order_id, d.severity, pc.category_id
+      FROM a JOIN c ON c.id = a.order_id LEFT JOIN d USING (order_id)
+      JOIN catalog_products pc ON pc.id = c.product_id WHERE pc.category_id IS NOT NULL),
+dir AS (SELECT category_id, count(*) AS n, count(severity) AS bad,
+               count(*) FILTER (WHERE severity = 'high') AS hi,
+               count(*) FILTER (WHERE severity = 'medium') AS me,
+               count(*) FILTER (WHERE severity = 'low') AS lo
+        FROM g GROUP BY 1)
+SELECT w.ancestor_id AS category_id,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS checked_orders, CAST(coalesce(sum(bad), 0) AS BIGINT) AS anomalous_orders,
+       CAST(coalesce(sum(hi), 0) AS BIGINT) AS high_orders, CAST(coalesce(sum(me), 0) AS BIGINT) AS medium_orders,
+       CAST(coalesce(sum(lo), 0) AS BIGINT) AS low_orders
+FROM walk w LEFT JOIN dir USING (category_id) GROUP BY w.ancestor_id"""
+)
