@@ -29,11 +29,8 @@ from orderwell.functions.running import keyed_running
 
 STATUSES = ("pending", "approved", "rejected", "shipped", "delivered", "cancelled")
 ACTIONS = ("approve", "reject", "flag")
-ACTION_TARGET = {"approve": "approved", "reject": "rejected"}
 MAX_IDS = 10_000
 
-ORDER_STATE = ("id", "supplier_id", "status", "notes", "updated_at", "version", "flagged")
-
 
 def _state(orders: DataFrame) -> DataFrame:
     return orders.select(
@@ -424,19 +421,6 @@ def list_commands(ids: DataFrame, action: str, ts) -> DataFrame:
     )
 
 
-def bulk_action(orders: DataFrame, ids: DataFrame, action: str, ts) -> tuple[DataFrame, DataFrame]:
-    """Apply one action to a list of ids in list order: (outcomes, updated orders).
-
-    Outcomes: ``pos``, ``order_id``, ``outcome``, ``status``, ``flagged``,
-    ``version`` right after each position.
-    """
-    if action not in ACTIONS:
-        raise ValueError(f"unknown bulk action: {action!r}")
-    full = bulk_outcomes(orders, list_commands(ids, action, ts))
-    outcomes = full.select("pos", "order_id", "outcome", "status", "flagged", "version")
-    return outcomes, bulk_changed_orders(orders, full)
-
-
 # ---- edits and bulk commands together ----------------------------------------------
 
 TIME_ORDER = ["ts", "src", "seq", "pos"]

@@ -189,7 +189,14 @@ FROM p"""
 def run_bulk_action(
     spark: SparkSession, orders: DataFrame, ids: DataFrame, action: str, ts, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply ``action`` to the list ``ids`` (``pos``, ``order_id``), write the updated orders, return outcomes."""
+    """Apply ``action`` to the list ``ids`` (``pos``, ``order_id``) in list order.
+
+    Writes the per-position outcomes and the updated orders; returns
+    ``pos``, ``order_id``, ``outcome`` and the order's ``status``,
+    ``flagged`` and ``version`` right after each position.
+    """
+    if action not in C.ACTIONS:
+        raise ValueError(f"unknown bulk action: {action!r}")
     target = out_dir or work_dir(spark, f"bulk-{action}")
     with kept(orders):
         full = _write(C.bulk_outcomes(orders, C.list_commands(ids, action, ts)), f"{target}/commands")

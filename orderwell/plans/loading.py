@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.functions.joins import sized_broadcast
-from orderwell.functions.text import strip_ws
+from orderwell.functions.text import blank_to_null, strip_ws
 from orderwell.operators import hierarchy as H
 from orderwell.plans import inputs
-from orderwell.plans.category_reports import used_category_ids
 from orderwell.plans.spend_reports import TYPED_SUPPLIERS_SQL
 from orderwell.session import work_dir
 from orderwell.sources import ingest, storage
@@ -40,19 +39,34 @@ def ingest_products(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _write_and_read(typed, out_dir or f"{work_dir(spark, 'ingest')}/products")
 
 
-def build_tables(spark: SparkSession, data_dir: str, load_ts=ingest.DEFAULT_LOAD_TS) -> dict[str, DataFrame]:
-    """The four stored tables as lazy DataFrames, in write order."""
-    categories = ingest.ingest_categories(inputs.feed(spark, data_dir, "product_categories"))
+def build_tables(
+    spark: SparkSession, data_dir: str, load_ts=ingest.DEFAULT_LOAD_TS, read=None
+) -> dict[str, DataFrame]:
+    """The four stored tables as lazy DataFrames, in write order.
+
+    ``read(name)`` gives a feed; by default the Parquet feed in ``data_dir``.
+    """
+    read = read or (lambda name: inputs.feed(spark, data_dir, name))
+    categories = ingest.ingest_categories(read("product_categories"))
+    products = read("catalog_products")
+    used = (
+        products.select(blank_to_null("category_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
+    )
     return {
-        "categories": H.backfill_categories(categories, used_category_ids(spark, data_dir)).drop("added"),
-        "suppliers": ingest.ingest_suppliers(inputs.feed(spark, data_dir, "supplier_records"), load_ts),
-        "products": ingest.ingest_products(inputs.feed(spark, data_dir, "catalog_products")),
-        "orders": ingest.ingest_orders(inputs.feed(spark, data_dir, "purchase_orders")),
+        "categories": H.backfill_categories(categories, used).drop("added"),
+        "suppliers": ingest.ingest_suppliers(read("supplier_records"), load_ts),
+        "products": ingest.ingest_products(products),
+        "orders": ingest.ingest_orders(read("purchase_orders")),
     }
 
 
 def load_into(
-    spark: SparkSession, data_dir: str, root: str, force: bool = False, load_ts=ingest.DEFAULT_LOAD_TS
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    force: bool = False,
+    load_ts=ingest.DEFAULT_LOAD_TS,
+    read=None,
 ) -> DataFrame:
     """Load the feeds under ``root`` unless orders are already stored there; return row counts.
 
@@ -63,7 +77,7 @@ def load_into(
     version = None if force else storage.current_version(spark, root)
     if version is None:
         target = storage.new_version(root)
-        for name, df in build_tables(spark, data_dir, load_ts).items():
+        for name, df in build_tables(spark, data_dir, load_ts, read).items():
             df.write.mode("errorifexists").parquet(f"{target}/{name}")
         version = target
     counts = None
@@ -75,6 +89,23 @@ def load_into(
     return counts
 
 
+def load_csv_dataset(
+    spark: SparkSession,
+    csv_dir: str,
+    root: str,
+    force: bool = False,
+    load_ts=ingest.DEFAULT_LOAD_TS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """As ``load_dataset``, from ``<feed>.csv`` files bound by position."""
+    from orderwell.sources.csv_feeds import read_csv_feed
+
+    def read(name: str) -> DataFrame:
+        return read_csv_feed(spark, csv_dir, name, multi_line)
+
+    return load_into(spark, csv_dir, root, force, load_ts, read)
+
+
 def load_dataset(
     spark: SparkSession, data_dir: str, root: str | None = None, force: bool = False, load_ts=ingest.DEFAULT_LOAD_TS
 ) -> DataFrame:

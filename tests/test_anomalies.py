@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderwell.operators import anomalies as A
 from orderwell.plans import anomaly_reports as AR
@@ -98,4 +97,3 @@ def test_checked_plan_has_no_python_and_pushes_columns(spark, small_dir):
     df = AR.detect_anomalies(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert F is not None

@@ -5,9 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from orderwell.operators import changes as C
 from orderwell.plans import command_jobs as CJ
 from tests.sequential_model import apply_bulk_in_order, apply_patches_in_order, replay_in_time_order
@@ -204,4 +201,3 @@ def test_routing(spark):
 def test_route_plan_is_an_equi_join(spark, small_dir):
     plan = CJ.route_events(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from orderwell.plans import loading
 from orderwell.sources import ingest
@@ -70,3 +72,65 @@ def test_constraint_report_finds_redelivered_orders(spark, small_dir):
     rows = loading.check_constraints(spark, small_dir)
     kinds = {(r.table_name, r.constraint_name) for r in rows.collect()}
     assert ("orders", "primary_key") in kinds
+
+
+# Made-up CSV feeds for the test: quoted commas, doubled quotes, a line break
+# inside a quoted field, a short row and a blank id.
+ORDERS_CSV = (
+    "id,supplier_id,product_id,quantity,unit_price,total_price,status,priority,created_at,updated_at,warehouse,notes\n"
+    'o1,s1,p1,2,1.50,3.00,pending,high,2024-01-01T10:00:00Z,2024-01-02 10:00:00, wh_a ,"says ""hi"", then\nleaves"\n'
+    "  ,s1,p1,1,1.00,1.00,pending,low,2024-01-01T10:00:00Z,2024-01-01T10:00:00Z,,\n"
+    "o2,s1,p1,1,1.00,1.00,approved,low,2024-01-01T10:00:00,2024-01-01T10:00:00\n"
+)
+
+
+def _write_csv(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}.csv", "w") as fh:
+        fh.write(text)
+
+
+def test_csv_orders_bound_by_position(spark, scratch_dir):
+    from orderwell.sources.csv_feeds import read_csv_feed
+
+    _write_csv(scratch_dir, "purchase_orders", ORDERS_CSV)
+    rows = {r.id: r for r in ingest.ingest_orders(read_csv_feed(spark, scratch_dir, "purchase_orders", True)).collect()}
+    assert set(rows) == {"o1", "o2"}
+    assert rows["o1"].notes == 'says "hi", then\nleaves' and rows["o1"].warehouse == "wh_a"
+    assert rows["o1"].total_price == Decimal("3.00") and rows["o1"].created_at == dt.datetime(2024, 1, 1, 10)
+    assert rows["o2"].warehouse is None and rows["o2"].notes is None
+
+
+def test_csv_bad_quantity_fails_the_load(spark, scratch_dir):
+    from orderwell.sources.csv_feeds import read_csv_feed
+
+    bad = ORDERS_CSV.replace("o2,s1,p1,1,", "o2,s1,p1,x,")
+    _write_csv(scratch_dir, "purchase_orders", bad)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        ingest.ingest_orders(read_csv_feed(spark, scratch_dir, "purchase_orders", True)).collect()
+
+
+def test_csv_categories_keep_file_order(spark, scratch_dir):
+    from orderwell.sources.csv_feeds import read_csv_feed
+
+    _write_csv(scratch_dir, "product_categories", "id,name,parent_id\nc1,Old,\nc2,Two,c1\nc1,New, c2 \n")
+    got = sorted(tuple(r) for r in ingest.ingest_categories(read_csv_feed(spark, scratch_dir, "product_categories")).collect())
+    assert got == [("c1", "New", "c2"), ("c2", "Two", "c1")]
+
+
+def test_csv_dataset_loads_like_parquet(spark, small_dir, scratch_dir):
+    from orderwell.sources.csv_feeds import FEED_COLUMNS
+
+    for name, cols in FEED_COLUMNS.items():
+        feed = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "product_categories":
+            feed = feed.orderBy("row_no")
+        (feed.select(*[F.col(c).cast("string") for c in cols]).coalesce(1)
+         .write.option("header", True).option("escape", '"').csv(f"{scratch_dir}/parts/{name}"))
+        part = [f for f in os.listdir(f"{scratch_dir}/parts/{name}") if f.endswith(".csv")][0]
+        os.makedirs(f"{scratch_dir}/csv", exist_ok=True)
+        os.rename(f"{scratch_dir}/parts/{name}/{part}", f"{scratch_dir}/csv/{name}.csv")
+    from_csv = {r.table_name: r.row_count for r in loading.load_csv_dataset(
+        spark, f"{scratch_dir}/csv", f"{scratch_dir}/csv-out", multi_line=True).collect()}
+    from_parquet = {r.table_name: r.row_count for r in loading.load_into(spark, small_dir, f"{scratch_dir}/pq-out").collect()}
+    assert from_csv == from_parquet
