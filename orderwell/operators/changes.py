@@ -549,3 +549,34 @@ def replayed_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
         "id", "status", F.coalesce("_nt", "_n0").alias("notes"), "flagged", "version", "updated_at"
     )
     return replace_rows(orders, _changed_full_rows(orders, rows))
+
+
+def stale_edit_report(outcomes: DataFrame, patches: DataFrame) -> DataFrame:
+    """Per supplier and UTC month of the edit: how far versioned edits were behind.
+
+    ``outcomes`` are the rows of ``patch_outcomes``; ``patches`` supplies
+    ``seq`` and ``expected_version``.  For each edit of a known order that
+    carries an expected version, the order's version just before the edit
+    is compared with it: equal is current, lower expected is stale (the
+    sender saw an older version), higher is ahead.  Columns: supplier_id,
+    month, versioned_edits, current_edits, stale_edits, ahead_edits,
+    max_lag (versions behind, 0 when none is stale).
+    """
+    expected = patches.filter(F.col("expected_version").isNotNull()).select("seq", "expected_version")
+    before = F.col("version") - F.when(F.col("writes"), F.lit(1)).otherwise(F.lit(0))
+    rows = (
+        outcomes.filter(F.col("outcome") != "not_found")
+        .join(expected, "seq", "inner")
+        .select(
+            "supplier_id",
+            F.date_format("ts", "yyyy-MM").alias("month"),
+            (before - F.col("expected_version")).alias("lag"),
+        )
+    )
+    return rows.groupBy("supplier_id", "month").agg(
+        F.count(F.lit(1)).alias("versioned_edits"),
+        F.count_if(F.col("lag") == 0).alias("current_edits"),
+        F.count_if(F.col("lag") > 0).alias("stale_edits"),
+        F.count_if(F.col("lag") < 0).alias("ahead_edits"),
+        F.greatest(F.coalesce(F.max("lag"), F.lit(0)), F.lit(0)).cast("int").alias("max_lag"),
+    )

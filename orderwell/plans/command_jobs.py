@@ -84,6 +84,13 @@ def order_updated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.order_updated_events(C.patch_outcomes(orders, patches(spark, data_dir)))
 
 
+def stale_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and month, versioned edits made against current, stale or future versions."""
+    edits = patches(spark, data_dir)
+    outcomes = C.patch_outcomes(typed_orders(spark, data_dir), edits)
+    return C.stale_edit_report(outcomes, edits)
+
+
 def resolve_patch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.resolve_patch_conflicts(typed_orders(spark, data_dir), patches(spark, data_dir))
 

@@ -48,12 +48,37 @@ ORDER_COLUMNS = (
 )
 
 
+# Column types of each feed as delivered.  Reading with a declared schema
+# skips inferring it from file footers on every read.
+FEED_SCHEMAS = {
+    "purchase_orders": (
+        "id string, supplier_id string, product_id string, quantity int, unit_price decimal(18,2), "
+        "total_price decimal(18,2), status string, priority string, created_at timestamp, "
+        "updated_at timestamp, warehouse string, notes string"
+    ),
+    "supplier_records": (
+        "id string, name string, email string, rating string, country string, active string, created_at string"
+    ),
+    "catalog_products": "id string, name string, category_id string, sku string, price decimal(18,2)",
+    "product_categories": "id string, name string, parent_id string, row_no bigint",
+    "category_updates": "id string, name string, parent_id string, row_no bigint",
+    "order_patches": (
+        "seq bigint, ts timestamp, order_id string, status string, notes string, expected_version int"
+    ),
+    "bulk_requests": "job_id string, seq bigint, ts timestamp, body string",
+    "event_subscriptions": "subscriber_id string, supplier_id string",
+}
+
+
 def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(feed_path(data_dir, name))
+    reader = spark.read
+    if name in FEED_SCHEMAS:
+        reader = reader.schema(FEED_SCHEMAS[name])
+    return reader.parquet(feed_path(data_dir, name))
 
 
 def orders_once(raw_orders: DataFrame, columns=ORDER_COLUMNS) -> DataFrame:

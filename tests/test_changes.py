@@ -201,3 +201,23 @@ def test_routing(spark):
 def test_route_plan_is_an_equi_join(spark, small_dir):
     plan = CJ.route_events(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_stale_edit_report_matches_sequential_model(spark, small_dir):
+    orders = CJ.typed_orders(spark, small_dir)
+    edits = sorted([r.asDict() for r in CJ.patches(spark, small_dir).collect()], key=lambda p: p["seq"])
+    state = _state(orders)
+    want = {}
+    for p in edits:
+        o = state.get(p["order_id"])
+        before = o["version"] if o else None
+        state, _ = apply_patches_in_order(state, [p])
+        if o is None or p["expected_version"] is None:
+            continue
+        key = (o["supplier_id"], p["ts"].strftime("%Y-%m"))
+        lag = before - p["expected_version"]
+        n, cur, stale, ahead, mx = want.get(key, (0, 0, 0, 0, 0))
+        want[key] = (n + 1, cur + (lag == 0), stale + (lag > 0), ahead + (lag < 0), max(mx, lag))
+    got = {(r.supplier_id, r.month): (r.versioned_edits, r.current_edits, r.stale_edits, r.ahead_edits, r.max_lag)
+           for r in CJ.stale_edit_report(spark, small_dir).collect()}
+    assert got == want and got
