@@ -280,6 +280,53 @@ def interleave_by_status(
     return positioned.select(F.col("position").cast("bigint").alias("position"), *rows.columns)
 
 
+def sort_key(sort: str = "created_at") -> str:
+    return sort if sort in SORT_KEYS else "created_at"
+
+
+def filter_columns(filters: OrderFilters) -> set[str]:
+    """Order columns the given filters read."""
+    used = {
+        "status": bool(status_items(filters.statuses)),
+        "priority": bool(filters.priority),
+        "supplier_id": bool(filters.supplier_id),
+        "warehouse": bool(filters.warehouse),
+        "created_at": parse_instant(filters.date_from) is not None or parse_instant(filters.date_to) is not None,
+        "total_price": parse_amount(filters.min_total) is not None,
+    }
+    return {c for c, on in used.items() if on}
+
+
+def narrow_listing(raw_orders: DataFrame, products: DataFrame, columns: set[str], names: bool) -> DataFrame:
+    """Listed orders (known product) with only ``id``, ``product_id`` and ``columns``.
+
+    Pages are chosen on these narrow rows, so the de-duplication shuffle
+    carries a few columns instead of whole orders.  ``names`` adds the
+    product name (for searching).
+    """
+    cols = ["id", "product_id", *sorted(columns - {"id", "product_id"})]
+    once = orders_once(raw_orders, cols)
+    if "warehouse" in cols:
+        once = once.withColumn("warehouse", blank_to_null("warehouse"))
+    if names:
+        known = sized_broadcast(products.select("product_id", "product_name"), products)
+        return once.join(known, "product_id", "inner")
+    known = sized_broadcast(products.select("product_id"), products)
+    return once.join(known, "product_id", "left_semi")
+
+
+def fetch_page(raw_orders: DataFrame, products: DataFrame, keys: DataFrame) -> DataFrame:
+    """Full listing rows for a page: ``keys`` has ``position`` and ``id`` (at most a page of rows).
+
+    The page is broadcast and joined with the order feed, so only the page's
+    orders are de-duplicated and widened.
+    """
+    picked = raw_orders.join(F.broadcast(keys.select("id", "position")), "id", "inner")
+    once = orders_once(picked, (*ORDER_COLUMNS, "position")).withColumn("warehouse", blank_to_null("warehouse"))
+    names = sized_broadcast(products.select("product_id", "product_name"), products)
+    return display(once.join(names, "product_id", "inner").select("position", *LISTING_COLUMNS))
+
+
 def list_orders(
     raw_orders: DataFrame,
     products: DataFrame,
@@ -289,10 +336,17 @@ def list_orders(
     limit: int = 20,
     offset: int = 0,
 ) -> DataFrame:
-    """One page of the filtered, sorted (or interleaved) list, with ``total`` matches."""
+    """One page of the filtered, sorted (or interleaved) list, with ``total`` matches.
+
+    The page is chosen on narrow rows (id, sort key, filtered columns) and
+    only its orders are read in full; ``total`` counts the same narrow rows.
+    """
     n = clamp_limit(limit)
     o = clamp_offset(offset)
-    matches = apply_filters(listing_base(raw_orders, products), filters)
+    needed = filter_columns(filters) | {sort_key(sort)}
+    if filters.interleaves:
+        needed |= {"status", "created_at"}
+    matches = apply_filters(narrow_listing(raw_orders, products, needed, bool(filters.search)), filters)
     ordering = sort_order(sort, order)
     if filters.interleaves:
         depth = o + n
@@ -300,18 +354,18 @@ def list_orders(
         current = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
         if depth > current:
             spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(depth))
-        ranked = status_rank(matches, depth)
-        result = page(ranked, [F.col("_rank").asc(), *ordering], n, o).drop("_rank")
+        keys = page(status_rank(matches, depth), [F.col("_rank").asc(), *ordering], n, o)
     else:
-        result = page(matches, ordering, n, o)
+        keys = page(matches, ordering, n, o)
     total = matches.select(F.count(F.lit(1))).scalar()
-    return display(result).withColumn("total", total.cast("bigint"))
+    return fetch_page(raw_orders, products, keys).withColumn("total", total.cast("bigint"))
 
 
 def newest_orders_page(raw_orders: DataFrame, products: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
     """The default list page: newest first, limit and offset clamped."""
-    rows = listing_base(raw_orders, products)
-    return display(page(rows, newest_first(), clamp_limit(limit), clamp_offset(offset)))
+    keys = page(narrow_listing(raw_orders, products, {"created_at"}, False), newest_first(),
+                clamp_limit(limit), clamp_offset(offset))
+    return fetch_page(raw_orders, products, keys)
 
 
 def order_detail(raw_orders: DataFrame, products: DataFrame, suppliers: DataFrame, ids=None) -> DataFrame:

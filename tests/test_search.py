@@ -95,3 +95,21 @@ def test_filters_push_to_the_scan(spark, small_dir):
     df = order_search.filter_priority(spark, small_dir, "high")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(priority), EqualTo(priority,high)" in plan
+
+
+def test_interleaved_page_matches_brute_force(spark, small_dir):
+    from orderwell.plans import order_search
+
+    rows = order_search.order_rows(spark, small_dir).collect()
+    kept = [r for r in rows if r.status in ("pending", "approved")]
+    rank = {}
+    for status in ("pending", "approved"):
+        mine = sorted((r for r in kept if r.status == status), key=lambda r: (-r.created_at.timestamp(), r.id))
+        rank.update({r.id: i + 1 for i, r in enumerate(mine)})
+    ordered = sorted(kept, key=lambda r: (rank[r.id], r.total_price, r.id))
+    want = [(i + 4, r.id) for i, r in enumerate(ordered[3:10])]
+    page = order_search.list_orders(
+        spark, small_dir, Q.OrderFilters(statuses="pending, approved"), sort="total_price", order="ASC", limit=7, offset=3
+    ).collect()
+    assert sorted((r.position, r.id) for r in page) == want
+    assert {r.total for r in page} == {len(kept)}
