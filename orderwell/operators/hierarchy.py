@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderwell.functions.joins import sized_broadcast
 from orderwell.functions.money import money_sum, zero_money
+from orderwell.session import checkpoint_root
 
 _WALK_SQL = """
 WITH RECURSIVE walk(category_id, ancestor_id, depth, path) AS (
@@ -38,9 +39,13 @@ def upward_walk(categories: DataFrame) -> DataFrame:
 
     ``categories`` has ``id`` and ``parent_id``.  Depth 0 is the category
     itself; ``path`` lists the ids from the category to ``ancestor_id``.
+    The parent links are checkpointed once, so each step of the walk joins
+    the stored links instead of recomputing them from the feed.
     """
-    cats = categories.select("id", "parent_id")
-    return categories.sparkSession.sql(_WALK_SQL, cats=cats)
+    spark = categories.sparkSession
+    checkpoint_root(spark)
+    cats = categories.select("id", "parent_id").checkpoint(eager=True)
+    return spark.sql(_WALK_SQL, cats=cats)
 
 
 def category_closure(categories: DataFrame) -> DataFrame:
