@@ -139,35 +139,58 @@ ORDER_REQUIRED = (
 def constraint_violations(
     orders: DataFrame, suppliers: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """``table_name``, ``constraint_name``, ``row_id`` for every broken rule, each once."""
-    parts: list[DataFrame] = []
+    """``table_name``, ``constraint_name``, ``row_id`` for every broken rule, each once.
 
-    def report(df: DataFrame, table: str, constraint: str) -> None:
-        parts.append(df.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"), F.col("id").alias("row_id")))
+    Each table is read twice: once for repeated ids (an aggregate on the id,
+    combined map-side) and once for the row rules, where every not-null and
+    foreign-key rule is a flag on the same row (referenced ids are joined
+    on, broadcast when their count allows) and the broken ones are exploded
+    into report rows.
+    """
+
+    def referenced(ref: DataFrame, name: str) -> DataFrame:
+        ids = ref.select(F.col("id").alias(name)).filter(F.col(name).isNotNull()).distinct()
+        return sized_broadcast(ids.withColumn(f"{name}_known", F.lit(True)), ref)
+
+    def dangling(value: Column, name: str) -> Column:
+        present = value.isNotNull() & (value != "")
+        return present & F.col(f"{name}_known").isNull()
+
+    def row_rules(df: DataFrame, table: str, required, refs) -> DataFrame:
+        rows = df
+        rules = {f"not_null_{c}": F.col(c).isNull() for c in required}
+        for constraint, value, ref in refs:
+            key = f"_{constraint}"
+            rows = rows.withColumn(key, value).join(referenced(ref, key), key, "left")
+            rules[constraint] = dangling(F.col(key), key)
+        names = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            F.explode(names).alias("constraint_name"),
+            F.col("id").alias("row_id"),
+        )
 
-    for table, df in (("orders", orders), ("suppliers", suppliers), ("products", products), ("categories", categories)):
+    def repeated(df: DataFrame, table: str) -> DataFrame:
         dup = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        report(dup, table, "primary_key")
-
-    for table, df, cols in (
-        ("suppliers", suppliers, ("name",)),
-        ("products", products, ("name", "price")),
-        ("categories", categories, ("name",)),
-        ("orders", orders, ORDER_REQUIRED),
-    ):
-        for c in cols:
-            report(df.filter(F.col(c).isNull()), table, f"not_null_{c}")
-
-    def dangling(df: DataFrame, fk: Column, ref: DataFrame, bound: DataFrame) -> DataFrame:
-        keyed = df.select("id", fk.alias("_fk")).filter(F.col("_fk").isNotNull() & (F.col("_fk") != ""))
-        ids = sized_broadcast(ref.select(F.col("id").alias("_fk")).distinct(), bound)
-        return keyed.join(ids, "_fk", "left_anti")
-
-    report(dangling(categories, strip_ws("parent_id"), categories, categories), "categories", "fk_parent_id")
-    report(dangling(products, F.col("category_id"), categories, categories), "products", "fk_category_id")
-    report(dangling(orders, F.col("supplier_id"), suppliers, suppliers), "orders", "fk_supplier_id")
-    report(dangling(orders, F.col("product_id"), products, products), "orders", "fk_product_id")
+        return dup.select(
+            F.lit(table).alias("table_name"), F.lit("primary_key").alias("constraint_name"), F.col("id").alias("row_id")
+        )
 
+    parts = [
+        repeated(orders, "orders"),
+        repeated(suppliers, "suppliers"),
+        repeated(products, "products"),
+        repeated(categories, "categories"),
+        row_rules(
+            orders,
+            "orders",
+            ORDER_REQUIRED,
+            [("fk_supplier_id", F.col("supplier_id"), suppliers), ("fk_product_id", F.col("product_id"), products)],
+        ),
+        row_rules(suppliers, "suppliers", ("name",), []),
+        row_rules(products, "products", ("name", "price"), [("fk_category_id", F.col("category_id"), categories)]),
+        row_rules(categories, "categories", ("name",), [("fk_parent_id", strip_ws("parent_id"), categories)]),
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
