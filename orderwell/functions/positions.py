@@ -44,6 +44,7 @@ def with_positions(
         "_pid", *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
     keys = ["_pid", *group]
+    # One offset row per (task, group): tasks times groups, not rows.
     joined = stable.join(F.broadcast(offsets), keys, "inner")
     return joined.select(
         *df.columns, (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).alias(name)

@@ -79,6 +79,7 @@ def keyed_running(
         *[F.last(f"_tl_{k}", ignorenulls=True).over(earlier).alias(f"_ol_{k}") for k in lasts],
         *[F.first(f"_tf_{k}", ignorenulls=True).over(earlier).alias(f"_of_{k}") for k in firsts],
     ).filter(F.col("_prior_tasks") > 0)
+    # At most one carry row per task.
     joined = with_local.join(F.broadcast(carry), ["_pid", key], "left")
     return joined.select(
         *df.columns,

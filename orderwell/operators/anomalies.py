@@ -149,6 +149,7 @@ def anomaly_severity_counts(anomalies: DataFrame) -> DataFrame:
     spark = anomalies.sparkSession
     grades = spark.createDataFrame([(s, i) for i, s in enumerate(R.SEVERITIES)], "severity string, ord int")
     counts = anomalies.groupBy("severity").agg(F.count(F.lit(1)).alias("order_count"))
+    # Three grades: a fixed-size side.
     return (
         F.broadcast(grades)
         .join(counts, "severity", "left")
@@ -175,6 +176,7 @@ def anomaly_summary(anomalies: DataFrame, k: int = 10) -> DataFrame:
         ).alias("sample_ids")
     )
     names = spark.createDataFrame([(r, i) for i, r in enumerate(R.RULES)], "rule string, ord int")
+    # Seven rule names: a fixed-size side.
     return (
         F.broadcast(names)
         .join(counts, "rule", "left")

@@ -321,6 +321,7 @@ def fetch_page(raw_orders: DataFrame, products: DataFrame, keys: DataFrame) -> D
     The page is broadcast and joined with the order feed, so only the page's
     orders are de-duplicated and widened.
     """
+    # A page holds at most 10,000 rows.
     picked = raw_orders.join(F.broadcast(keys.select("id", "position")), "id", "inner")
     once = orders_once(picked, (*ORDER_COLUMNS, "position")).withColumn("warehouse", blank_to_null("warehouse"))
     names = sized_broadcast(products.select("product_id", "product_name"), products)

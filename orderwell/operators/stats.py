@@ -61,6 +61,7 @@ def stats_by_month(orders: DataFrame, start: str = "2023-01", end: str = "2024-1
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("order_count"), money_sum("total_price").alias("revenue"))
     )
+    # One row per month of the requested range, whatever the data size.
     spine = F.broadcast(month_spine(orders, start, end))
     return spine.join(per, "month", "left").select(
         "month",
@@ -173,6 +174,7 @@ def dashboard_stats(
     months = sets.filter(F.col("gid") == gid["month"]).filter(
         month_range_filter(F.col("month"), start, end)
     )
+    # The month spine has one row per month of the requested range.
     month_rows = F.broadcast(month_spine(orders, start, end)).join(months.drop("gid"), "month", "left").select(
         "month",
         F.coalesce("order_count", F.lit(0).cast("bigint")).alias("order_count"),
