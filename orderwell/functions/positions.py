@@ -11,6 +11,7 @@ groups, not the number of rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +31,18 @@ def with_positions(
     """
     checkpoint_root(df.sparkSession)
     group = list(group or [])
-    tagged = df.orderBy(*[F.col(g) for g in group], *order).select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    stable = tagged.checkpoint(eager=True)
+    # The sort samples its input in one job and the checkpoint reads it in
+    # another; the input is kept only until the checkpoint is written.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = df.orderBy(*[F.col(g) for g in group], *order).select(
+            "*",
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
+        stable = tagged.checkpoint(eager=True)
+    finally:
+        df.unpersist()
     counts = stable.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

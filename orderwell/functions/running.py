@@ -12,6 +12,7 @@ at most one row per task and is broadcast.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,11 +49,18 @@ def keyed_running(
         *[c.alias(f"_l_{k}") for k, c in lasts.items()],
         *[c.alias(f"_f_{k}") for k, c in firsts.items()],
     )
-    ranged = (
-        base.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-        .select("*", F.spark_partition_id().alias("_pid"))
-        .checkpoint(eager=True)
-    )
+    # Range partitioning samples its input in one job and the checkpoint
+    # reads it in another; the input is kept only until the checkpoint is
+    # written, so it is computed once.
+    base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            base.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
+            .select("*", F.spark_partition_id().alias("_pid"))
+            .checkpoint(eager=True)
+        )
+    finally:
+        base.unpersist()
     ordering = F.struct(*[F.col(c) for c in order])
     local = Window.partitionBy("_pid", key).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

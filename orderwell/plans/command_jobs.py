@@ -114,16 +114,15 @@ def run_bulk_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     refused, with their error).
     """
     target = out_dir or work_dir(spark, "bulk")
-    jobs = parsed_jobs(spark, data_dir)
-    accepted = C.accepted_jobs(jobs)
-    with kept(typed_orders(spark, data_dir)) as orders:
+    with kept(parsed_jobs(spark, data_dir)) as jobs, kept(typed_orders(spark, data_dir)) as orders:
+        accepted = C.accepted_jobs(jobs)
         outcomes = _write(C.bulk_outcomes(orders, C.bulk_commands(accepted)), f"{target}/outcomes")
         updated = _write(C.bulk_changed_orders(orders, outcomes), f"{target}/orders")
-    progress = _write(C.job_progress(accepted, outcomes), f"{target}/progress")
+        progress = _write(C.job_progress(accepted, outcomes), f"{target}/progress")
+        rejected = _write(
+            C.validate_bulk_requests(jobs).filter(F.col("error").isNotNull()), f"{target}/rejected"
+        )
     events = _write(C.bulk_completed_events(progress), f"{target}/events")
-    rejected = _write(
-        C.validate_bulk_requests(jobs).filter(F.col("error").isNotNull()), f"{target}/rejected"
-    )
     return {"outcomes": outcomes, "orders": updated, "progress": progress, "events": events, "rejected": rejected}
 
 
