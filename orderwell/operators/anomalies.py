@@ -149,10 +149,9 @@ def anomaly_severity_counts(anomalies: DataFrame) -> DataFrame:
     spark = anomalies.sparkSession
     grades = spark.createDataFrame([(s, i) for i, s in enumerate(R.SEVERITIES)], "severity string, ord int")
     counts = anomalies.groupBy("severity").agg(F.count(F.lit(1)).alias("order_count"))
-    # Three grades: a fixed-size side.
+    # One count per grade, at most three rows.
     return (
-        F.broadcast(grades)
-        .join(counts, "severity", "left")
+        grades.join(F.broadcast(counts), "severity", "left")
         .select("severity", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"))
     )
 
@@ -176,11 +175,10 @@ def anomaly_summary(anomalies: DataFrame, k: int = 10) -> DataFrame:
         ).alias("sample_ids")
     )
     names = spark.createDataFrame([(r, i) for i, r in enumerate(R.RULES)], "rule string, ord int")
-    # Seven rule names: a fixed-size side.
+    # One count and one sample per rule, at most seven rows each.
     return (
-        F.broadcast(names)
-        .join(counts, "rule", "left")
-        .join(samples, "rule", "left")
+        names.join(F.broadcast(counts), "rule", "left")
+        .join(F.broadcast(samples), "rule", "left")
         .select(
             "rule",
             F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
@@ -236,6 +234,8 @@ def category_anomaly_rollup(checked: DataFrame, product_categories: DataFrame, c
             *[F.count_if(F.col("severity") == s).alias(s) for s in R.SEVERITIES],
         )
     )
+    # At most one row per product category, bounded by the product count.
+    direct = sized_broadcast(direct, product_categories)
     rolled = closure.join(direct, "category_id", "left").groupBy("ancestor_id").agg(
         F.coalesce(F.sum("checked"), F.lit(0)).cast("bigint").alias("checked_orders"),
         F.coalesce(F.sum("anomalous"), F.lit(0)).cast("bigint").alias("anomalous_orders"),

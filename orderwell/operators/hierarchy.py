@@ -146,9 +146,10 @@ def category_spend_rollup(orders: DataFrame, products: DataFrame, categories: Da
         .agg(F.count_distinct("product_id").alias("p"))
     )
     closure = category_closure(categories).select("ancestor_id", "category_id")
+    # Per-category figures have at most one row per product category.
     rolled = (
-        closure.join(direct_products, "category_id", "left")
-        .join(direct_orders, "category_id", "left")
+        closure.join(sized_broadcast(direct_products, products), "category_id", "left")
+        .join(sized_broadcast(direct_orders, products), "category_id", "left")
         .groupBy("ancestor_id")
         .agg(
             F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("product_count"),
