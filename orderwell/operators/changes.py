@@ -25,10 +25,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.functions.joins import sized_broadcast
 from orderwell.functions.running import keyed_running
 
+# Order statuses an edit may request (in any letter case).
 STATUSES = ("pending", "approved", "rejected", "shipped", "delivered", "cancelled")
+# Bulk actions, matched exactly.
 ACTIONS = ("approve", "reject", "flag")
+# Most ids one bulk request may list.
 MAX_IDS = 10_000
 
 
@@ -338,6 +342,7 @@ def job_progress(jobs: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 # ---- events ----------------------------------------------------------------------
 
+# Event times: ISO-8601 in UTC with microseconds.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
@@ -378,8 +383,6 @@ def route_events(order_events: DataFrame, bulk_events: DataFrame, subscriptions:
     Delivery is an equi-join on the key; the output size is the number of
     deliveries.  The subscriber side is broadcast when its size allows.
     """
-    from orderwell.functions.joins import sized_broadcast
-
     listens = subscriptions.select(
         "subscriber_id",
         F.explode(

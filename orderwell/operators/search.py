@@ -25,6 +25,7 @@ from orderwell.functions.text import blank_to_null, like_contains_pattern
 from orderwell.sources.feeds import ORDER_COLUMNS, orders_once
 
 LISTING_COLUMNS = (*ORDER_COLUMNS, "product_name")
+# Columns the order list may sort by; any other key sorts by created_at.
 SORT_KEYS = (
     "id",
     "created_at",
@@ -37,6 +38,7 @@ SORT_KEYS = (
     "supplier_id",
     "warehouse",
 )
+# Largest page the order list returns.
 MAX_LIMIT = 10_000
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderwell.operators import stats as S
 from orderwell.operators import suppliers as SP
-from orderwell.operators.search import listing_rows
+from orderwell.operators.search import listing_rows, page
 from orderwell.plans import inputs
 from orderwell.sources import ingest
 
@@ -222,8 +222,6 @@ def list_suppliers(
     spark: SparkSession, data_dir: str, limit: int = 20, offset: int = 0, load_ts=ingest.DEFAULT_LOAD_TS
 ) -> DataFrame:
     """One page of typed suppliers in id order, with the total supplier count."""
-    from orderwell.operators.search import page
-
     typed = ingest.ingest_suppliers(inputs.feed(spark, data_dir, "supplier_records"), load_ts)
     n = max(1, min(int(limit), 10_000))
     o = max(0, int(offset))
