@@ -45,9 +45,10 @@ def broadcast_row_limit(spark: SparkSession) -> int:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set by the operator and must be on shared storage.
-    Only when it is unset (a local session, as in tests) a fresh local folder
-    is made and registered as the checkpoint directory.
+    On a cluster this is set by the operator and must be on storage every
+    executor can reach; without it the jobs that checkpoint or write
+    intermediate tables refuse to run.  Only a local session without the
+    setting (as in tests) gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -56,7 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="orderwell-checkpoints-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
