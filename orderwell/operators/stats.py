@@ -200,3 +200,20 @@ def dashboard_stats(
     return out.withColumn(
         "avg_order_value", safe_ratio(F.col("total_value"), F.col("order_count"))
     )
+
+
+def status_mix(orders: DataFrame) -> DataFrame:
+    """Per supplier and status as stored: ``order_count`` and its ``share`` of the supplier's orders.
+
+    The per-supplier totals are an aggregate joined back (supplier-sized),
+    not a window over the supplier, so a supplier holding most orders is
+    counted map-side.
+    """
+    per = orders.groupBy("supplier_id", "status").agg(F.count(F.lit(1)).alias("order_count"))
+    totals = orders.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("_total"))
+    return per.join(totals, "supplier_id", "inner").select(
+        "supplier_id",
+        "status",
+        "order_count",
+        safe_ratio(F.col("order_count"), F.col("_total")).alias("share"),
+    )

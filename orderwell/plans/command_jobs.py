@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderwell.operators import anomalies as A
 from orderwell.operators import changes as C
+from orderwell.operators import stats as S
 from orderwell.plans import inputs
 from orderwell.session import work_dir
 from orderwell.sources import ingest
@@ -220,3 +221,8 @@ def replay_command_history(spark: SparkSession, data_dir: str, out_dir: str | No
     with kept(typed_orders(spark, data_dir)) as orders:
         outcomes = _write(C.replay_outcomes(orders, patches(spark, data_dir), commands), f"{target}/outcomes")
         return _write(C.replayed_orders(orders, outcomes), f"{target}/orders")
+
+
+def supplier_status_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per supplier, how its orders are spread over statuses once all edits and bulk jobs are applied."""
+    return S.status_mix(replay_command_history(spark, data_dir, out_dir))

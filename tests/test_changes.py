@@ -221,3 +221,16 @@ def test_stale_edit_report_matches_sequential_model(spark, small_dir):
     got = {(r.supplier_id, r.month): (r.versioned_edits, r.current_edits, r.stale_edits, r.ahead_edits, r.max_lag)
            for r in CJ.stale_edit_report(spark, small_dir).collect()}
     assert got == want and got
+
+
+def test_status_funnel_after_replay(spark, small_dir, scratch_dir):
+    orders = CJ.typed_orders(spark, small_dir)
+    cmds = [r.asDict() for r in C.bulk_commands(C.accepted_jobs(CJ.parsed_jobs(spark, small_dir))).collect()]
+    final, _ = replay_in_time_order(_state(orders), [r.asDict() for r in CJ.patches(spark, small_dir).collect()], cmds)
+    counts, totals = {}, {}
+    for o in final.values():
+        counts[(o["supplier_id"], o["status"])] = counts.get((o["supplier_id"], o["status"]), 0) + 1
+        totals[o["supplier_id"]] = totals.get(o["supplier_id"], 0) + 1
+    got = {(r.supplier_id, r.status): (r.order_count, r.share)
+           for r in CJ.supplier_status_funnel(spark, small_dir, scratch_dir).collect()}
+    assert got == {k: (n, n / totals[k[0]]) for k, n in counts.items()}
