@@ -26,6 +26,7 @@ def keyed_running(
     counts: dict[str, Column] | None = None,
     lasts: dict[str, Column] | None = None,
     firsts: dict[str, Column] | None = None,
+    maxes: dict[str, Column] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add running values per ``key`` along ``order`` (column names, ascending, a total order per key).
@@ -36,18 +37,22 @@ def keyed_running(
       key's rows strictly before this one (null if none).
     * ``firsts[name]``: a value; ``name`` is the first non-null value among
       the key's rows up to and including this one (null if none).
+    * ``maxes[name]``: a value; ``name`` is the largest value among the key's
+      rows strictly before this one (null if none).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     counts = counts or {}
     lasts = lasts or {}
     firsts = firsts or {}
+    maxes = maxes or {}
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.select(
         "*",
         *[F.when(c, F.lit(1)).otherwise(F.lit(0)).alias(f"_c_{k}") for k, c in counts.items()],
         *[c.alias(f"_l_{k}") for k, c in lasts.items()],
         *[c.alias(f"_f_{k}") for k, c in firsts.items()],
+        *[c.alias(f"_m_{k}") for k, c in maxes.items()],
     )
     # Range partitioning samples its input in one job and the checkpoint
     # reads it in another; the input is kept only until the checkpoint is
@@ -71,12 +76,14 @@ def keyed_running(
         *[F.sum(f"_c_{k}").over(upto).alias(f"_rc_{k}") for k in counts],
         *[F.last(f"_l_{k}", ignorenulls=True).over(before).alias(f"_rl_{k}") for k in lasts],
         *[F.first(f"_f_{k}", ignorenulls=True).over(upto).alias(f"_rf_{k}") for k in firsts],
+        *[F.max(f"_m_{k}").over(before).alias(f"_rm_{k}") for k in maxes],
     )
     per_task = ranged.groupBy("_pid", key).agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.sum(f"_c_{k}").alias(f"_tc_{k}") for k in counts],
         *[F.max_by(f"_l_{k}", F.when(F.col(f"_l_{k}").isNotNull(), ordering)).alias(f"_tl_{k}") for k in lasts],
         *[F.min_by(f"_f_{k}", F.when(F.col(f"_f_{k}").isNotNull(), ordering)).alias(f"_tf_{k}") for k in firsts],
+        *[F.max(f"_m_{k}").alias(f"_tm_{k}") for k in maxes],
     )
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_task.select(
@@ -86,6 +93,7 @@ def keyed_running(
         *[F.sum(f"_tc_{k}").over(earlier).alias(f"_oc_{k}") for k in counts],
         *[F.last(f"_tl_{k}", ignorenulls=True).over(earlier).alias(f"_ol_{k}") for k in lasts],
         *[F.first(f"_tf_{k}", ignorenulls=True).over(earlier).alias(f"_of_{k}") for k in firsts],
+        *[F.max(f"_tm_{k}").over(earlier).alias(f"_om_{k}") for k in maxes],
     ).filter(F.col("_prior_tasks") > 0)
     # At most one carry row per task.
     joined = with_local.join(F.broadcast(carry), ["_pid", key], "left")
@@ -94,4 +102,5 @@ def keyed_running(
         *[(F.col(f"_rc_{k}") + F.coalesce(F.col(f"_oc_{k}"), F.lit(0))).alias(k) for k in counts],
         *[F.coalesce(F.col(f"_rl_{k}"), F.col(f"_ol_{k}")).alias(k) for k in lasts],
         *[F.coalesce(F.col(f"_of_{k}"), F.col(f"_rf_{k}")).alias(k) for k in firsts],
+        *[F.greatest(F.col(f"_rm_{k}"), F.col(f"_om_{k}")).alias(k) for k in maxes],
     )

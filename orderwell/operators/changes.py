@@ -583,3 +583,25 @@ def stale_edit_report(outcomes: DataFrame, patches: DataFrame) -> DataFrame:
         F.count_if(F.col("lag") < 0).alias("ahead_edits"),
         F.greatest(F.coalesce(F.max("lag"), F.lit(0)), F.lit(0)).cast("int").alias("max_lag"),
     )
+
+
+def late_edit_report(patches: DataFrame) -> DataFrame:
+    """Per UTC day of the edit's time: edits, late edits and the largest delay in seconds.
+
+    An edit is late when an edit that arrived before it (lower ``seq``)
+    carries a later time; its delay is the difference.  The running latest
+    time runs over the whole feed in arrival order, one key holding every
+    row, which the running-aggregate helper spreads over all tasks.
+    """
+    rows = patches.select("seq", "ts", F.lit(0).alias("_feed"))
+    run = keyed_running(rows, "_feed", ["seq"], maxes={"_latest_before": F.col("ts")})
+    delay = F.unix_micros("_latest_before") - F.unix_micros("ts")
+    flagged = run.select(
+        F.to_date("ts").alias("day"),
+        F.when(delay > 0, delay / F.lit(1_000_000.0)).alias("delay_s"),
+    )
+    return flagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.count("delay_s").alias("late_edits"),
+        F.coalesce(F.max("delay_s"), F.lit(0.0)).alias("max_delay_seconds"),
+    )

@@ -92,6 +92,11 @@ def stale_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.stale_edit_report(outcomes, edits)
 
 
+def late_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, edits that arrived after edits stamped later than them, and the largest delay."""
+    return C.late_edit_report(patches(spark, data_dir))
+
+
 def resolve_patch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.resolve_patch_conflicts(typed_orders(spark, data_dir), patches(spark, data_dir))
 

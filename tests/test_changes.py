@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from orderwell.operators import changes as C
 from orderwell.plans import command_jobs as CJ
 from tests.sequential_model import apply_bulk_in_order, apply_patches_in_order, replay_in_time_order
@@ -234,3 +236,19 @@ def test_status_funnel_after_replay(spark, small_dir, scratch_dir):
     got = {(r.supplier_id, r.status): (r.order_count, r.share)
            for r in CJ.supplier_status_funnel(spark, small_dir, scratch_dir).collect()}
     assert got == {k: (n, n / totals[k[0]]) for k, n in counts.items()}
+
+
+def test_late_edit_report_matches_a_scan_in_arrival_order(spark, mid_dir):
+    edits = sorted(CJ.patches(spark, mid_dir).select("seq", "ts").collect(), key=lambda r: r.seq)
+    want, latest = {}, None
+    for r in edits:
+        day = r.ts.date()
+        n, late, mx = want.get(day, (0, 0, 0.0))
+        delay = (latest - r.ts).total_seconds() if latest is not None and latest > r.ts else None
+        want[day] = (n + 1, late + (delay is not None), max(mx, delay or 0.0))
+        latest = r.ts if latest is None or r.ts > latest else latest
+    got = {r.day: (r.edits, r.late_edits, r.max_delay_seconds) for r in CJ.late_edit_report(spark, mid_dir).collect()}
+    assert got.keys() == want.keys()
+    for day, (n, late, mx) in want.items():
+        assert got[day][:2] == (n, late) and got[day][2] == pytest.approx(mx)
+    assert any(v[1] for v in got.values())

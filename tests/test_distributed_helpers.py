@@ -37,3 +37,14 @@ def test_positions_are_dense_and_follow_the_order(spark):
         mine = sorted((r for r in out if r.g == g), key=lambda r: r.position)
         assert [r.position for r in mine] == list(range(1, len(mine) + 1))
         assert [(r.v, r.id) for r in mine] == sorted(((r.v, r.id) for r in mine), key=lambda t: (-t[0], t[1]))
+
+
+def test_running_max_over_one_key_spread_over_tasks(spark):
+    rng = random.Random(11)
+    rows = [("all", i, rng.randrange(1000)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, seq long, v int")
+    got = {r.seq: r.m for r in keyed_running(df, "k", ["seq"], maxes={"m": F.col("v")}, partitions=8).collect()}
+    best = None
+    for _, seq, v in rows:
+        assert got[seq] == best
+        best = v if best is None or v > best else best
