@@ -32,8 +32,11 @@ def with_positions(
     checkpoint_root(df.sparkSession)
     group = list(group or [])
     # The sort samples its input in one job and the checkpoint reads it in
-    # another; the input is kept only until the checkpoint is written.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
+    # another; the input is kept only until the checkpoint is written (and
+    # left as it was if the caller already keeps it).
+    cached_here = not df.is_cached
+    if cached_here:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tagged = df.orderBy(*[F.col(g) for g in group], *order).select(
             "*",
@@ -42,7 +45,8 @@ def with_positions(
         )
         stable = tagged.checkpoint(eager=True)
     finally:
-        df.unpersist()
+        if cached_here:
+            df.unpersist()
     counts = stable.groupBy("_pid", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
