@@ -39,13 +39,16 @@ def kept(df: DataFrame):
     """Keep ``df`` in executor memory and disk while a job reads it several times.
 
     A lost executor's blocks are recomputed from the lineage; the data is
-    released when the job is done.
+    released when the job is done, unless the caller already kept it.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached_here = not df.is_cached
+    if cached_here:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield df
     finally:
-        df.unpersist()
+        if cached_here:
+            df.unpersist()
 
 
 def patches(spark: SparkSession, data_dir: str) -> DataFrame:
