@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.functions.joins import sized_broadcast
+from orderwell.functions.money import safe_ratio
 from orderwell.functions.running import keyed_running
 
 # Order statuses an edit may request (in any letter case).
@@ -245,9 +246,9 @@ def bulk_commands(jobs: DataFrame) -> DataFrame:
 def bulk_outcomes(orders: DataFrame, commands: DataFrame) -> DataFrame:
     """Apply commands in (seq, pos) order; one row per command.
 
-    Columns: job_id, seq, ts, pos, order_id, action, outcome ('completed' or
-    'failed'), and the order's status, flagged and version right after the
-    command (null for an unknown id), plus ``writes``.
+    Columns: job_id, seq, ts, pos, order_id, supplier_id, action, outcome
+    ('completed' or 'failed'), and the order's status, flagged and version
+    right after the command (null for an unknown id), plus ``writes``.
     """
     c = commands.join(_state(orders), "order_id", "left")
     found = F.col("_found").isNotNull()
@@ -282,6 +283,7 @@ def bulk_outcomes(orders: DataFrame, commands: DataFrame) -> DataFrame:
         "ts",
         "pos",
         "order_id",
+        F.when(found, F.col("_supplier")).alias("supplier_id"),
         "action",
         outcome.alias("outcome"),
         status_after.alias("status"),
@@ -605,3 +607,33 @@ def late_edit_report(patches: DataFrame) -> DataFrame:
         F.count("delay_s").alias("late_edits"),
         F.coalesce(F.max("delay_s"), F.lit(0.0)).alias("max_delay_seconds"),
     )
+
+
+def supplier_edit_activity(patch_rows: DataFrame, bulk_rows: DataFrame) -> DataFrame:
+    """Per supplier and UTC month: edits and bulk commands on its orders, and how many succeeded.
+
+    ``patch_rows`` are rows of ``patch_outcomes`` and ``bulk_rows`` rows of
+    ``bulk_outcomes``; commands on unknown orders have no supplier and are
+    left out.  Columns: supplier_id, month, edits, edits_ok, bulk_commands,
+    bulk_completed, success_rate (successes over all commands).
+    """
+    edits = patch_rows.filter(F.col("supplier_id").isNotNull()).select(
+        "supplier_id", F.date_format("ts", "yyyy-MM").alias("month"),
+        F.lit(1).alias("e"), (F.col("outcome") == "ok").cast("int").alias("e_ok"),
+        F.lit(0).alias("b"), F.lit(0).alias("b_ok"),
+    )
+    bulk = bulk_rows.filter(F.col("supplier_id").isNotNull()).select(
+        "supplier_id", F.date_format("ts", "yyyy-MM").alias("month"),
+        F.lit(0).alias("e"), F.lit(0).alias("e_ok"),
+        F.lit(1).alias("b"), (F.col("outcome") == "completed").cast("int").alias("b_ok"),
+    )
+    per = edits.unionByName(bulk).groupBy("supplier_id", "month").agg(
+        F.sum("e").cast("bigint").alias("edits"),
+        F.sum("e_ok").cast("bigint").alias("edits_ok"),
+        F.sum("b").cast("bigint").alias("bulk_commands"),
+        F.sum("b_ok").cast("bigint").alias("bulk_completed"),
+    )
+    return per.withColumn(
+        "success_rate",
+        safe_ratio(F.col("edits_ok") + F.col("bulk_completed"), F.col("edits") + F.col("bulk_commands")),
+    )

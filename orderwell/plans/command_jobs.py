@@ -95,6 +95,19 @@ def stale_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.stale_edit_report(outcomes, edits)
 
 
+def supplier_edit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and month, edits and bulk commands on its orders and their success rate.
+
+    Edits and bulk jobs are each applied to the stored orders, as the edit
+    and bulk jobs do.
+    """
+    with kept(typed_orders(spark, data_dir)) as orders:
+        edits = C.patch_outcomes(orders, patches(spark, data_dir))
+        bulk = C.bulk_outcomes(orders, C.bulk_commands(C.accepted_jobs(parsed_jobs(spark, data_dir))))
+        target = work_dir(spark, "edit-activity")
+        return _write(C.supplier_edit_activity(edits, bulk), f"{target}/activity")
+
+
 def late_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, edits that arrived after edits stamped later than them, and the largest delay."""
     return C.late_edit_report(patches(spark, data_dir))

@@ -252,3 +252,30 @@ def test_late_edit_report_matches_a_scan_in_arrival_order(spark, mid_dir):
     for day, (n, late, mx) in want.items():
         assert got[day][:2] == (n, late) and got[day][2] == pytest.approx(mx)
     assert any(v[1] for v in got.values())
+
+
+def test_supplier_edit_activity_matches_the_models(spark, small_dir):
+    orders = CJ.typed_orders(spark, small_dir)
+    state = _state(orders)
+    edits = sorted([r.asDict() for r in CJ.patches(spark, small_dir).collect()], key=lambda p: p["seq"])
+    _, patch_rows = apply_patches_in_order(state, edits)
+    cmds = sorted([r.asDict() for r in C.bulk_commands(C.accepted_jobs(CJ.parsed_jobs(spark, small_dir))).collect()],
+                  key=lambda c: (c["seq"], c["pos"]))
+    _, bulk_rows = apply_bulk_in_order(state, cmds)
+    want = {}
+    for p, r in zip(edits, patch_rows):
+        if r["supplier_id"] is None:
+            continue
+        k = (r["supplier_id"], p["ts"].strftime("%Y-%m"))
+        e, eo, b, bo = want.get(k, (0, 0, 0, 0))
+        want[k] = (e + 1, eo + (r["outcome"] == "ok"), b, bo)
+    for c, r in zip(cmds, bulk_rows):
+        o = state.get(c["order_id"])
+        if o is None:
+            continue
+        k = (o["supplier_id"], c["ts"].strftime("%Y-%m"))
+        e, eo, b, bo = want.get(k, (0, 0, 0, 0))
+        want[k] = (e, eo, b + 1, bo + (r["outcome"] == "completed"))
+    got = {(r.supplier_id, r.month): (r.edits, r.edits_ok, r.bulk_commands, r.bulk_completed, r.success_rate)
+           for r in CJ.supplier_edit_activity(spark, small_dir).collect()}
+    assert got == {k: (*v, (v[1] + v[3]) / (v[0] + v[2])) for k, v in want.items()}
