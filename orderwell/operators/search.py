@@ -330,7 +330,18 @@ def fetch_page(raw_orders: DataFrame, products: DataFrame, keys: DataFrame) -> D
     return display(once.join(names, "product_id", "inner").select("position", *LISTING_COLUMNS))
 
 
-def list_orders(
+@dataclass(frozen=True)
+class Page:
+    """One page of the order list: ``data`` (position and listing columns) and ``total`` (one row).
+
+    Both are lazy; ``total`` is right even when the page is past the end.
+    """
+
+    data: DataFrame
+    total: DataFrame
+
+
+def order_page(
     raw_orders: DataFrame,
     products: DataFrame,
     filters: OrderFilters = OrderFilters(),
@@ -338,11 +349,11 @@ def list_orders(
     order: str = "desc",
     limit: int = 20,
     offset: int = 0,
-) -> DataFrame:
-    """One page of the filtered, sorted (or interleaved) list, with ``total`` matches.
+) -> Page:
+    """The filtered, sorted (or interleaved) page and the number of matches.
 
     The page is chosen on narrow rows (id, sort key, filtered columns) and
-    only its orders are read in full; ``total`` counts the same narrow rows.
+    only its orders are read in full; the total counts the same narrow rows.
     """
     n = clamp_limit(limit)
     o = clamp_offset(offset)
@@ -360,8 +371,22 @@ def list_orders(
         keys = page(status_rank(matches, depth), [F.col("_rank").asc(), *ordering], n, o)
     else:
         keys = page(matches, ordering, n, o)
-    total = matches.select(F.count(F.lit(1))).scalar()
-    return fetch_page(raw_orders, products, keys).withColumn("total", total.cast("bigint"))
+    total = matches.agg(F.count(F.lit(1)).alias("total"))
+    return Page(fetch_page(raw_orders, products, keys), total)
+
+
+def list_orders(
+    raw_orders: DataFrame,
+    products: DataFrame,
+    filters: OrderFilters = OrderFilters(),
+    sort: str = "created_at",
+    order: str = "desc",
+    limit: int = 20,
+    offset: int = 0,
+) -> DataFrame:
+    """One page of the list as flat rows, each carrying ``total``, the number of matches."""
+    result = order_page(raw_orders, products, filters, sort, order, limit, offset)
+    return result.data.withColumn("total", result.total.select(F.col("total")).scalar().cast("bigint"))
 
 
 def newest_orders_page(raw_orders: DataFrame, products: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:

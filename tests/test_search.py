@@ -85,6 +85,8 @@ def test_list_page_past_the_end_keeps_total(spark):
     raw = rows.drop("product_name")
     page = Q.list_orders(raw, products, Q.OrderFilters(), limit=5, offset=10).collect()
     assert page == []
+    beyond = Q.order_page(raw, products, Q.OrderFilters(), limit=5, offset=10)
+    assert beyond.data.count() == 0 and beyond.total.first().total == 3
     count = Q.count_orders(raw, products, Q.OrderFilters(statuses="pending")).first().total
     assert count == 3
 
