@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from decimal import ROUND_CEILING, Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,9 +137,26 @@ def filter_date_range(date_from=None, date_to=None) -> Column | None:
     return _all(conds)
 
 
+# Largest total a decimal(18,2) holds.
+MAX_TOTAL = Decimal("9999999999999999.99")
+
+
 def filter_min_total(amount) -> Column | None:
+    """total_price >= amount, exactly.
+
+    Totals have two decimals, so the amount is rounded up to cents first;
+    an amount beyond the largest total matches nothing, one below the
+    smallest matches every total.
+    """
     value = parse_amount(amount)
-    return None if value is None else F.col("total_price") >= F.lit(value)
+    if value is None:
+        return None
+    if value > MAX_TOTAL:
+        return F.lit(False)
+    if value < -MAX_TOTAL:
+        return F.col("total_price").isNotNull()
+    cents = value.quantize(Decimal("0.01"), rounding=ROUND_CEILING)
+    return F.col("total_price") >= F.lit(cents)
 
 
 def search_product_name(text) -> Column | None:

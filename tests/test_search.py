@@ -115,3 +115,14 @@ def test_interleaved_page_matches_brute_force(spark, small_dir):
     ).collect()
     assert sorted((r.position, r.id) for r in page) == want
     assert {r.total for r in page} == {len(kept)}
+
+
+def test_min_total_amounts_of_any_size(spark):
+    rows = spark.createDataFrame([(Decimal("999.99"),), (Decimal("1000.00"),), (Decimal("-5.00"),)],
+                                 "total_price decimal(18,2)")
+    hits = lambda amount: sorted(r.total_price for r in rows.filter(Q.filter_min_total(amount)).collect())
+    assert hits("1e3") == [Decimal("1000.00")]
+    assert hits("999.981") == [Decimal("999.99"), Decimal("1000.00")]
+    assert hits("1E+40") == []
+    assert hits("-1E+40") == [Decimal("-5.00"), Decimal("999.99"), Decimal("1000.00")]
+    assert Q.filter_min_total("NaN") is None and Q.filter_min_total(" ") is None
