@@ -131,7 +131,7 @@ def filter_date_range(date_from=None, date_to=None) -> Column | None:
     conds = []
     if lo is not None:
         conds.append(F.col("created_at") >= F.lit(lo))
-    if hi is not None:
+    if hi is not None and hi.date() < dt.date.max:
         next_midnight = dt.datetime.combine(hi.date() + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         conds.append(F.col("created_at") < F.lit(next_midnight))
     return _all(conds)
@@ -244,16 +244,30 @@ def newest_first() -> list[Column]:
     return [F.col("created_at").desc(), F.col("id").asc()]
 
 
-def clamp_limit(limit, negative: int = 100) -> int:
-    """Page size between 1 and 10,000; a negative size becomes ``negative``."""
-    n = int(limit)
+def _whole_number(value, default: int) -> int:
+    """An integer argument, or ``default`` when it is missing or not a whole number."""
+    try:
+        return int(str(value).strip())
+    except (TypeError, ValueError):
+        return default
+
+
+def clamp_limit(limit, negative: int = 100, default: int = 20) -> int:
+    """Page size between 1 and 10,000; a negative size becomes ``negative``, text that is no number ``default``."""
+    n = _whole_number(limit, default)
     if n < 0:
         n = negative
     return max(1, min(n, MAX_LIMIT))
 
 
+def clamp_page_size(limit, default: int = 20) -> int:
+    """Page size of the supplier and product lists: below 1 becomes 1, above 10,000 becomes 10,000."""
+    return max(1, min(_whole_number(limit, default), MAX_LIMIT))
+
+
 def clamp_offset(offset) -> int:
-    return max(0, int(offset))
+    """Rows to skip: at least 0, and 0 for text that is no number."""
+    return max(0, _whole_number(offset, 0))
 
 
 def page(rows: DataFrame, order: list[Column], limit: int, offset: int) -> DataFrame:

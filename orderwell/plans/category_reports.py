@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderwell.functions.text import blank_to_null
 from orderwell.operators import hierarchy as H
-from orderwell.operators.search import page
+from orderwell.operators.search import clamp_offset, clamp_page_size, page
 from orderwell.plans import inputs
 from orderwell.sources import ingest
 from orderwell.sources.feeds import orders_once
@@ -49,8 +49,8 @@ def list_products(
     products = ingest.ingest_products(inputs.feed(spark, data_dir, "catalog_products"))
     if category is not None:
         products = H.products_in_category(products, _categories(spark, data_dir), category)
-    n = max(1, min(int(limit), 10_000))
-    o = max(0, int(offset))
+    n = clamp_page_size(limit)
+    o = clamp_offset(offset)
     rows = page(products, [F.col("id").asc()], n, o)
     return rows.withColumn("total", products.select(F.count(F.lit(1))).scalar().cast("bigint"))
 

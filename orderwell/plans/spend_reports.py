@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderwell.operators import stats as S
 from orderwell.operators import suppliers as SP
-from orderwell.operators.search import listing_rows, page
+from orderwell.operators.search import clamp_offset, clamp_page_size, listing_rows, page
 from orderwell.plans import inputs
 from orderwell.sources import ingest
 
@@ -223,8 +223,8 @@ def list_suppliers(
 ) -> DataFrame:
     """One page of typed suppliers in id order, with the total supplier count."""
     typed = ingest.ingest_suppliers(inputs.feed(spark, data_dir, "supplier_records"), load_ts)
-    n = max(1, min(int(limit), 10_000))
-    o = max(0, int(offset))
+    n = clamp_page_size(limit)
+    o = clamp_offset(offset)
     rows = page(typed, [F.col("id").asc()], n, o)
     return rows.withColumn("total", typed.select(F.count(F.lit(1))).scalar().cast("bigint"))
 

@@ -48,8 +48,9 @@ def test_search_wildcards_and_escapes(spark):
 
 
 def test_limits_and_offsets_are_clamped():
-    assert [Q.clamp_limit(x) for x in (-1, 0, 20, 20_000)] == [100, 1, 20, 10_000]
-    assert Q.clamp_offset(-5) == 0
+    assert [Q.clamp_limit(x) for x in (-1, 0, 20, 20_000, "abc", None, " 7 ")] == [100, 1, 20, 10_000, 20, 20, 7]
+    assert [Q.clamp_offset(x) for x in (-5, "x", 3)] == [0, 0, 3]
+    assert Q.filter_date_range("2024-01-01", "9999-12-31") is not None
 
 
 def test_interleaving_alternates_statuses(spark):
