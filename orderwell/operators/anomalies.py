@@ -103,6 +103,7 @@ def detect_anomalies(checked: DataFrame) -> DataFrame:
 
 
 def price_mismatch_orders(checked: DataFrame) -> DataFrame:
+    """``order_id``, ``expected_total``, ``total_price``, ``difference`` of price mismatches."""
     expected = expected_total().cast(MONEY_SUM)
     return checked.filter(F.col("price_mismatch")).select(
         F.col("id").alias("order_id"),
@@ -113,32 +114,38 @@ def price_mismatch_orders(checked: DataFrame) -> DataFrame:
 
 
 def inactive_supplier_orders(checked: DataFrame) -> DataFrame:
+    """``order_id``, ``supplier_id``, ``active_text`` of orders of inactive suppliers."""
     return checked.filter(F.col("inactive_supplier")).select(
         F.col("id").alias("order_id"), "supplier_id", "active_text"
     )
 
 
 def negative_quantity_orders(checked: DataFrame) -> DataFrame:
+    """``order_id``, ``quantity`` of returns."""
     return checked.filter(F.col("negative_quantity")).select(F.col("id").alias("order_id"), "quantity")
 
 
 def timestamp_anomaly_orders(checked: DataFrame) -> DataFrame:
+    """``order_id``, ``created_at``, ``updated_at`` of orders updated before creation."""
     return checked.filter(F.col("timestamp_anomaly")).select(
         F.col("id").alias("order_id"), "created_at", "updated_at"
     )
 
 
 def price_spike_orders(checked: DataFrame) -> DataFrame:
+    """``order_id``, ``unit_price``, ``catalogue_price`` of price spikes."""
     return checked.filter(F.col("price_spike")).select(
         F.col("id").alias("order_id"), "unit_price", F.col("price").alias("catalogue_price")
     )
 
 
 def after_hours_orders(checked: DataFrame) -> DataFrame:
+    """``order_id``, ``created_at`` of orders created after hours."""
     return checked.filter(F.col("after_hours")).select(F.col("id").alias("order_id"), "created_at")
 
 
 def risky_supplier_orders(checked: DataFrame) -> DataFrame:
+    """``order_id``, ``supplier_id``, ``ratio`` of orders of risky suppliers."""
     return checked.filter(F.col("risky_supplier")).select(
         F.col("id").alias("order_id"), "supplier_id", "ratio"
     )

@@ -235,6 +235,7 @@ def validate_bulk_requests(jobs: DataFrame, max_ids: int = MAX_IDS) -> DataFrame
 
 
 def accepted_jobs(jobs: DataFrame, max_ids: int = MAX_IDS) -> DataFrame:
+    """Parsed jobs without an error."""
     return jobs.filter(request_error(max_ids).isNull())
 
 

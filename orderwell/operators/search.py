@@ -69,6 +69,7 @@ def display(rows: DataFrame) -> DataFrame:
 
 
 def listing_rows(raw_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Listing rows as shown."""
     return display(listing_base(raw_orders, products))
 
 
@@ -85,6 +86,7 @@ def status_items(statuses) -> list[str]:
 
 
 def filter_status(statuses) -> Column | None:
+    """Status is one of the items (exact match); None when no item remains."""
     items = status_items(statuses)
     return F.col("status").isin(list(dict.fromkeys(items))) if items else None
 
@@ -96,10 +98,12 @@ def _equals(column: str, value) -> Column | None:
 
 
 def filter_priority(priority) -> Column | None:
+    """Priority equals the argument; None when it is missing or empty."""
     return _equals("priority", priority)
 
 
 def filter_supplier(supplier_id) -> Column | None:
+    """Supplier id equals the argument; None when it is missing or empty."""
     return _equals("supplier_id", supplier_id)
 
 
@@ -210,6 +214,7 @@ class OrderFilters:
 
 
 def apply_filters(rows: DataFrame, filters: OrderFilters) -> DataFrame:
+    """``rows`` passing every filter that is on."""
     pred = filters.predicate()
     return rows if pred is None else rows.filter(pred)
 
@@ -241,6 +246,7 @@ def sort_order(sort: str = "created_at", order: str = "desc") -> list[Column]:
 
 
 def newest_first() -> list[Column]:
+    """created_at descending, then id."""
     return [F.col("created_at").desc(), F.col("id").asc()]
 
 
@@ -315,6 +321,7 @@ def interleave_by_status(
 
 
 def sort_key(sort: str = "created_at") -> str:
+    """The column the list sorts by."""
     return sort if sort in SORT_KEYS else "created_at"
 
 

@@ -26,6 +26,7 @@ def warehouse_group(c: Column | str = "warehouse") -> Column:
 
 
 def month_range_filter(month: Column, start: str, end: str) -> Column:
+    """A 'YYYY-MM' label within start..end."""
     return (month >= F.lit(start)) & (month <= F.lit(end))
 
 

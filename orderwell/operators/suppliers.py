@@ -140,6 +140,7 @@ def supplier_delivery_days(orders: DataFrame, suppliers: DataFrame) -> DataFrame
 
 
 def supplier_rejection_rate(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``supplier_id``, ``rejection_rate`` (0 without orders)."""
     j = _per_supplier(
         orders,
         suppliers,
@@ -149,6 +150,7 @@ def supplier_rejection_rate(orders: DataFrame, suppliers: DataFrame) -> DataFram
 
 
 def supplier_avg_order_value(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``supplier_id``, ``avg_order_value`` (0 without orders)."""
     j = _per_supplier(
         orders, suppliers, [F.count(F.lit(1)).alias("n"), F.sum("total_price").alias("rev")]
     )
@@ -158,6 +160,7 @@ def supplier_avg_order_value(orders: DataFrame, suppliers: DataFrame) -> DataFra
 def supplier_price_consistency(
     orders: DataFrame, products: DataFrame, suppliers: DataFrame, band=0.2
 ) -> DataFrame:
+    """``supplier_id``, ``price_consistency`` among orders of known products (0 without)."""
     priced = orders.join(
         sized_broadcast(products.select("product_id", "price"), products), "product_id", "inner"
     )

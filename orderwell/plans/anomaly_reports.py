@@ -32,49 +32,60 @@ def detect_anomalies(spark: SparkSession, data_dir: str, **rule_params) -> DataF
 
 
 def supplier_bad_ratio(spark: SparkSession, data_dir: str, tolerance="0.01") -> DataFrame:
+    """Share of each known supplier's orders that break an integrity rule (the risky-supplier basis)."""
     orders = inputs.feed(spark, data_dir, "purchase_orders")
     return A.supplier_bad_ratio(orders, inputs.suppliers(spark, data_dir), tolerance)
 
 
 def price_mismatch_orders(spark: SparkSession, data_dir: str, tolerance="0.01") -> DataFrame:
+    """Checked orders whose total differs from quantity x unit price by more than the tolerance."""
     return A.price_mismatch_orders(_checked(spark, data_dir, tolerance=tolerance))
 
 
 def inactive_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked orders of suppliers that are inactive now, with the active flag as delivered."""
     return A.inactive_supplier_orders(_checked(spark, data_dir))
 
 
 def negative_quantity_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked orders with a negative quantity (returns)."""
     return A.negative_quantity_orders(_checked(spark, data_dir))
 
 
 def timestamp_anomaly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked orders last updated before they were created."""
     return A.timestamp_anomaly_orders(_checked(spark, data_dir))
 
 
 def price_spike_orders(spark: SparkSession, data_dir: str, multiple=3) -> DataFrame:
+    """Checked orders priced above ``multiple`` times the catalogue price."""
     return A.price_spike_orders(_checked(spark, data_dir, multiple=multiple))
 
 
 def after_hours_orders(
     spark: SparkSession, data_dir: str, start_hour: int = 22, end_hour: int = 6
 ) -> DataFrame:
+    """Checked orders created between ``start_hour`` and ``end_hour`` UTC, across midnight."""
     return A.after_hours_orders(_checked(spark, data_dir, start_hour=start_hour, end_hour=end_hour))
 
 
 def risky_supplier_orders(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """All checked orders of suppliers whose bad-order ratio is above ``threshold``."""
     return A.risky_supplier_orders(_checked(spark, data_dir, threshold=threshold))
 
 
 def anomaly_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of anomalous orders graded high, medium and low (zeros included)."""
     return A.anomaly_severity_counts(detect_anomalies(spark, data_dir))
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per rule, the orders breaking it and the ``k`` smallest of their ids."""
     return A.anomaly_summary(detect_anomalies(spark, data_dir), k)
 
 
 def supplier_anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, its checked orders and how many break each rule."""
     return A.supplier_anomaly_profile(_checked(spark, data_dir))
 
 

@@ -22,22 +22,27 @@ def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (ancestor, category) pair of the tree with its shortest distance; terminates on cycles."""
     return H.category_closure(_categories(spark, data_dir))
 
 
 def category_descendants(spark: SparkSession, data_dir: str, roots=None) -> DataFrame:
+    """Each root (all categories by default) with itself and everything below it."""
     return H.category_descendants(_categories(spark, data_dir), roots)
 
 
 def category_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's path up the tree, its top, depth and how the walk ended."""
     return H.category_ancestry(_categories(spark, data_dir))
 
 
 def category_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories whose parent links loop back to them, with the loop's size and smallest id."""
     return H.category_cycles(_categories(spark, data_dir))
 
 
 def products_in_category(spark: SparkSession, data_dir: str, root: str = "CT-0001") -> DataFrame:
+    """Typed products whose category lies under ``root``."""
     products = ingest.ingest_products(inputs.feed(spark, data_dir, "catalog_products"))
     return H.products_in_category(products, _categories(spark, data_dir), root)
 
@@ -56,6 +61,7 @@ def list_products(
 
 
 def category_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, orders and revenue at or below every category."""
     orders = orders_once(inputs.feed(spark, data_dir, "purchase_orders"), ("product_id", "total_price"))
     products = inputs.feed(spark, data_dir, "catalog_products").select(
         F.col("id").alias("product_id"), "category_id"
@@ -64,15 +70,18 @@ def category_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivered row per category id, parents cleaned."""
     return _categories(spark, data_dir)
 
 
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current categories with the incoming changes merged in."""
     incoming = ingest.ingest_categories(inputs.feed(spark, data_dir, "category_updates"))
     return H.upsert_categories(_categories(spark, data_dir), incoming)
 
 
 def backfill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories plus a root placeholder for every used but missing category id."""
     return H.backfill_categories(_categories(spark, data_dir), used_category_ids(spark, data_dir))
 
 

@@ -31,6 +31,7 @@ PATCH_OUTCOME_COLUMNS = ("seq", "ts", "order_id", "supplier_id", "outcome", "old
 
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed orders table built from the order feed."""
     return ingest.ingest_orders(inputs.feed(spark, data_dir, "purchase_orders"))
 
 
@@ -52,10 +53,12 @@ def kept(df: DataFrame):
 
 
 def patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edit feed with redelivered copies once."""
     return inputs.feed(spark, data_dir, "order_patches").distinct()
 
 
 def parsed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk request feed parsed into jobs."""
     return C.parse_bulk_requests(inputs.feed(spark, data_dir, "bulk_requests"))
 
 
@@ -114,6 +117,7 @@ def late_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_patch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned edits judged against the stored orders: one winner per order and version."""
     return C.resolve_patch_conflicts(typed_orders(spark, data_dir), patches(spark, data_dir))
 
 
@@ -121,10 +125,12 @@ def resolve_patch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk request bodies parsed into job id, action, id list and reason."""
     return parsed_jobs(spark, data_dir)
 
 
 def validate_bulk_requests(spark: SparkSession, data_dir: str, max_ids: int = C.MAX_IDS) -> DataFrame:
+    """Each parsed request with its id count and first error (null when accepted)."""
     return C.validate_bulk_requests(parsed_jobs(spark, data_dir), max_ids)
 
 
@@ -160,11 +166,13 @@ def _bulk_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, completed and failed commands and the final status of every accepted job."""
     accepted, outcomes = _bulk_outcomes(spark, data_dir)
     return C.job_progress(accepted, outcomes)
 
 
 def bulk_completed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bulk_completed event per finished job."""
     return C.bulk_completed_events(job_progress(spark, data_dir))
 
 

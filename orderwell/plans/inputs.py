@@ -9,6 +9,7 @@ from orderwell.sources import feeds
 
 
 def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A feed of ``data_dir`` by name, with the session configured for the jobs."""
     configure(spark)
     return feeds.read_feed(spark, data_dir, name)
 
@@ -19,8 +20,10 @@ def orders(spark: SparkSession, data_dir: str, columns=feeds.ORDER_COLUMNS) -> D
 
 
 def suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier ids, names and active flags from the supplier feed."""
     return feeds.supplier_flags(feed(spark, data_dir, "supplier_records"))
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids, names and prices (missing as 0) from the catalogue."""
     return feeds.product_prices(feed(spark, data_dir, "catalog_products"))

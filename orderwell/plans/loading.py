@@ -31,11 +31,13 @@ def ingest_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def ingest_suppliers(
     spark: SparkSession, data_dir: str, load_ts=ingest.DEFAULT_LOAD_TS, out_dir: str | None = None
 ) -> DataFrame:
+    """Write the typed suppliers table and return it as stored."""
     typed = ingest.ingest_suppliers(inputs.feed(spark, data_dir, "supplier_records"), load_ts)
     return _write_and_read(typed, out_dir or f"{work_dir(spark, 'ingest')}/suppliers")
 
 
 def ingest_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed products table and return it as stored."""
     typed = ingest.ingest_products(inputs.feed(spark, data_dir, "catalog_products"))
     return _write_and_read(typed, out_dir or f"{work_dir(spark, 'ingest')}/products")
 

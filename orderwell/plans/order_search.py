@@ -22,36 +22,44 @@ def _filtered(spark: SparkSession, data_dir: str, filters: Q.OrderFilters) -> Da
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed order with its product name, as the order list shows it."""
     return Q.listing_rows(_raw(spark, data_dir), inputs.products(spark, data_dir))
 
 
 def filter_status(spark: SparkSession, data_dir: str, statuses="pending, approved,,Cancelled") -> DataFrame:
+    """Listing rows whose status is one of a comma-separated list."""
     return _filtered(spark, data_dir, Q.OrderFilters(statuses=statuses))
 
 
 def filter_priority(spark: SparkSession, data_dir: str, priority="high") -> DataFrame:
+    """Listing rows with one priority."""
     return _filtered(spark, data_dir, Q.OrderFilters(priority=priority))
 
 
 def filter_supplier(spark: SparkSession, data_dir: str, supplier_id="SP-00-000007") -> DataFrame:
+    """Listing rows of one supplier."""
     return _filtered(spark, data_dir, Q.OrderFilters(supplier_id=supplier_id))
 
 
 def filter_warehouse(spark: SparkSession, data_dir: str, warehouse="wh_north") -> DataFrame:
+    """Listing rows stored under one warehouse."""
     return _filtered(spark, data_dir, Q.OrderFilters(warehouse=warehouse))
 
 
 def filter_date_range(
     spark: SparkSession, data_dir: str, date_from="2024-03-01T12:00:00", date_to="2024-06-30"
 ) -> DataFrame:
+    """Listing rows created within a date range whose end covers its whole UTC day."""
     return _filtered(spark, data_dir, Q.OrderFilters(date_from=date_from, date_to=date_to))
 
 
 def filter_min_total(spark: SparkSession, data_dir: str, amount="1000.00") -> DataFrame:
+    """Listing rows with a total of at least ``amount``."""
     return _filtered(spark, data_dir, Q.OrderFilters(min_total=amount))
 
 
 def search_product_name(spark: SparkSession, data_dir: str, text="valve") -> DataFrame:
+    """Listing rows whose product name contains ``text`` (``%`` and ``_`` as wildcards)."""
     return _filtered(spark, data_dir, Q.OrderFilters(search=text))
 
 
@@ -65,10 +73,12 @@ EXAMPLE_FILTERS = Q.OrderFilters(
 
 
 def filter_orders(spark: SparkSession, data_dir: str, filters: Q.OrderFilters = EXAMPLE_FILTERS) -> DataFrame:
+    """Listing rows passing every given filter."""
     return _filtered(spark, data_dir, filters)
 
 
 def count_orders(spark: SparkSession, data_dir: str, filters: Q.OrderFilters = EXAMPLE_FILTERS) -> DataFrame:
+    """Number of orders passing every given filter."""
     return Q.count_orders(_raw(spark, data_dir), inputs.products(spark, data_dir), filters)
 
 
@@ -81,28 +91,33 @@ def list_orders(
     limit: int = 20,
     offset: int = 0,
 ) -> DataFrame:
+    """One page of the filtered, sorted list with the number of matches."""
     return Q.list_orders(
         _raw(spark, data_dir), inputs.products(spark, data_dir), filters, sort, order, limit, offset
     )
 
 
 def sort_orders(spark: SparkSession, data_dir: str, sort: str = "created_at", order: str = "desc") -> DataFrame:
+    """Every listing row with its position in the list's order."""
     rows = Q.listing_base(_raw(spark, data_dir), inputs.products(spark, data_dir))
     return Q.display(Q.sort_orders(rows, sort, order))
 
 
 def newest_orders_page(spark: SparkSession, data_dir: str, limit: int = 20, offset: int = 0) -> DataFrame:
+    """The default page: newest orders first."""
     return Q.newest_orders_page(_raw(spark, data_dir), inputs.products(spark, data_dir), limit, offset)
 
 
 def interleave_by_status(
     spark: SparkSession, data_dir: str, statuses="pending,approved", sort: str = "created_at", order: str = "desc"
 ) -> DataFrame:
+    """Rows of several statuses, pages alternating between the statuses."""
     rows = Q.listing_base(_raw(spark, data_dir), inputs.products(spark, data_dir))
     return Q.display(Q.interleave_by_status(rows, statuses, sort, order))
 
 
 def order_detail(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
+    """Orders with product and supplier names (all, or those in ``ids``)."""
     return Q.order_detail(
         _raw(spark, data_dir), inputs.products(spark, data_dir), inputs.suppliers(spark, data_dir), ids
     )

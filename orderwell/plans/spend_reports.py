@@ -16,49 +16,59 @@ def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count, revenue over all statuses and average order value."""
     return S.order_totals(_orders(spark, data_dir, "total_price"))
 
 
 def stats_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and total value per status as stored."""
     return S.stats_by_status(_orders(spark, data_dir, "status", "total_price"))
 
 
 def stats_by_month(spark: SparkSession, data_dir: str, start: str = "2023-01", end: str = "2024-12") -> DataFrame:
+    """Order count and revenue per UTC month of the range, zeros included."""
     return S.stats_by_month(_orders(spark, data_dir, "created_at", "total_price"), start, end)
 
 
 def stats_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and total value per warehouse, blanks as unassigned."""
     return S.stats_by_warehouse(_orders(spark, data_dir, "warehouse", "total_price"))
 
 
 def dashboard_stats(
     spark: SparkSession, data_dir: str, start: str = "2023-01", end: str = "2024-12", k: int = 10
 ) -> DataFrame:
+    """Every dashboard figure in one flat result, from one aggregation."""
     orders = _orders(spark, data_dir, "status", "created_at", "supplier_id", "warehouse", "total_price")
     return S.dashboard_stats(orders, inputs.suppliers(spark, data_dir), start, end, k)
 
 
 def top_suppliers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` suppliers with the highest revenue."""
     orders = _orders(spark, data_dir, "supplier_id", "total_price")
     return S.top_suppliers(orders, inputs.suppliers(spark, data_dir), k)
 
 
 def supplier_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days from order to delivery per supplier."""
     orders = _orders(spark, data_dir, "supplier_id", "status", "created_at", "updated_at")
     return SP.supplier_delivery_days(orders, inputs.suppliers(spark, data_dir))
 
 
 def supplier_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rejected orders per supplier."""
     orders = _orders(spark, data_dir, "supplier_id", "status")
     return SP.supplier_rejection_rate(orders, inputs.suppliers(spark, data_dir))
 
 
 def supplier_avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean order total per supplier."""
     orders = _orders(spark, data_dir, "supplier_id", "total_price")
     return SP.supplier_avg_order_value(orders, inputs.suppliers(spark, data_dir))
 
 
 def supplier_price_consistency(spark: SparkSession, data_dir: str, band=0.2) -> DataFrame:
+    """Share of each supplier's orders priced within ``band`` of the catalogue price."""
     orders = _orders(spark, data_dir, "supplier_id", "product_id", "unit_price")
     return SP.supplier_price_consistency(
         orders, inputs.products(spark, data_dir), inputs.suppliers(spark, data_dir), band
@@ -68,6 +78,7 @@ def supplier_price_consistency(spark: SparkSession, data_dir: str, band=0.2) ->
 def supplier_monthly_trend(
     spark: SparkSession, data_dir: str, start: str = "2023-01", end: str = "2024-12"
 ) -> DataFrame:
+    """Order count per supplier and month of the range, zeros included."""
     orders = _orders(spark, data_dir, "supplier_id", "created_at")
     return SP.supplier_monthly_trend(orders, inputs.suppliers(spark, data_dir), start, end)
 
@@ -80,6 +91,7 @@ def supplier_performance(
     ids=None,
     band=0.2,
 ) -> DataFrame:
+    """The supplier scorecard, one row per supplier."""
     orders = _orders(
         spark, data_dir, "supplier_id", "product_id", "status", "created_at", "updated_at", "total_price", "unit_price"
     )
@@ -93,21 +105,25 @@ def supplier_performance(
 def supplier_summary(
     spark: SparkSession, data_dir: str, ids=None, load_ts=ingest.DEFAULT_LOAD_TS
 ) -> DataFrame:
+    """Typed suppliers with their order count and revenue."""
     typed = ingest.ingest_suppliers(inputs.feed(spark, data_dir, "supplier_records"), load_ts)
     orders = _orders(spark, data_dir, "supplier_id", "total_price")
     return SP.supplier_summary(typed, orders, ids)
 
 
 def delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per supplier."""
     orders = _orders(spark, data_dir, "supplier_id", "status", "created_at", "updated_at")
     return SP.delivery_days_quantiles(orders, inputs.suppliers(spark, data_dir))
 
 
 def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers whose names match once case, spaces and punctuation are removed."""
     return SP.similar_supplier_names(inputs.feed(spark, data_dir, "supplier_records"))
 
 
 def supplier_recent_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Each supplier's ``k`` newest listing rows."""
     rows = listing_rows(inputs.feed(spark, data_dir, "purchase_orders"), inputs.products(spark, data_dir))
     return SP.supplier_recent_orders(rows, k)
 
