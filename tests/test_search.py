@@ -127,3 +127,43 @@ def test_min_total_amounts_of_any_size(spark):
     assert hits("1E+40") == []
     assert hits("-1E+40") == [Decimal("-5.00"), Decimal("999.99"), Decimal("1000.00")]
     assert Q.filter_min_total("NaN") is None and Q.filter_min_total(" ") is None
+
+
+def _contains_regex(text: str) -> str:
+    """The search semantics as a Python regex: % any run, _ any one, backslash escapes % _ and itself."""
+    import re
+
+    out, i = [], 0
+    while i < len(text):
+        ch = text[i]
+        if ch == "\\":
+            nxt = text[i + 1] if i + 1 < len(text) else None
+            if nxt in ("%", "_", "\\"):
+                out.append(re.escape(nxt))
+                i += 2
+            else:
+                i += 1
+            continue
+        out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
+        i += 1
+    return "".join(out)
+
+
+def test_search_semantics_on_random_texts(spark):
+    import random
+    import re
+
+    rng = random.Random(5)
+    alphabet = ["a", "A", "b", "%", "_", "\\", " ", "é", "É"]
+    pairs = []
+    for _ in range(400):
+        name = "".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 8)))
+        text = "".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 5)))
+        pairs.append((name, text))
+    rows = [(name, text, like_contains_pattern(text)) for name, text in pairs]
+    df = spark.createDataFrame(rows, "product_name string, text string, pattern string")
+    got = {(r.product_name, r.text): r.hit for r in df.select(
+        "product_name", "text", F.expr("product_name ILIKE pattern").alias("hit")).collect()}
+    for name, text in pairs:
+        want = re.search(_contains_regex(text.lower()), name.lower(), re.DOTALL) is not None
+        assert got[(name, text)] == want, (name, text)
