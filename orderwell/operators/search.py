@@ -223,12 +223,16 @@ def count_orders(raw_orders: DataFrame, products: DataFrame, filters: OrderFilte
     """One row, ``total``: orders passing every filter.
 
     The product join happens only when searching by product name; without a
-    search, orders whose product is unknown count too.
+    search, orders whose product is unknown count too.  Only the id and the
+    filtered columns are read and de-duplicated.
     """
+    needed = filter_columns(filters)
     if filters.search:
-        rows = apply_filters(listing_base(raw_orders, products), filters)
+        rows = apply_filters(narrow_listing(raw_orders, products, needed, True), filters)
     else:
-        rows = stored_orders(raw_orders)
+        rows = orders_once(raw_orders, ["id", *sorted(needed)])
+        if "warehouse" in needed:
+            rows = rows.withColumn("warehouse", blank_to_null("warehouse"))
         pred = filters.order_predicate()
         rows = rows if pred is None else rows.filter(pred)
     return rows.agg(F.count(F.lit(1)).alias("total"))
