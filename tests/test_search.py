@@ -167,3 +167,15 @@ def test_search_semantics_on_random_texts(spark):
     for name, text in pairs:
         want = re.search(_contains_regex(text.lower()), name.lower(), re.DOTALL) is not None
         assert got[(name, text)] == want, (name, text)
+
+
+def test_count_without_search_includes_unknown_products(spark, small_dir):
+    from orderwell.plans import inputs
+
+    raw = inputs.feed(spark, small_dir, "purchase_orders")
+    filters = Q.OrderFilters(statuses="pending,approved", warehouse="wh_north", min_total="50")
+    got = Q.count_orders(raw, inputs.products(spark, small_dir), filters).first().total
+    rows = {r.id: r for r in raw.collect()}
+    want = sum(1 for r in rows.values() if r.status in ("pending", "approved")
+               and (r.warehouse or "").strip() == "wh_north" and r.total_price >= Decimal("50"))
+    assert got == want and got > 0
