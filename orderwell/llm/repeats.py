@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +147,14 @@ def _first_places(collection: list[bytes], doc: np.ndarray, start: np.ndarray) -
     return segment[first], offset[first]
 
 
+def _repeat_within(joined: bytes, lengths: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Which segments may hold a string twice: those with their anchor at several places."""
+    row = np.repeat(np.arange(len(lengths)), lengths)[: len(joined) - GRAM + 1]
+    inside = np.arange(len(row)) <= np.cumsum(lengths)[row] - GRAM
+    grams = _grams(joined)[: len(row)]
+    return np.bincount(row[(grams == anchor[row]) & inside], minlength=len(lengths)) > 1
+
+
 def _kept_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads distinct segments sorted by anchor; gives the runs of strings that occur there first."""
 
@@ -155,10 +164,11 @@ def _kept_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.repeat(np.diff(np.append(change, len(anchor))), np.diff(np.append(change, len(anchor))))
         data = rows.column("data")
         start = rows.column("start").to_numpy()
-        alone = np.flatnonzero(sizes == 1)
-        lengths = pa.compute.binary_length(data).to_numpy()
+        lengths = pc.binary_length(data).to_numpy()
+        plain = (sizes == 1) & ~_repeat_within(b"".join(data.to_pylist()), lengths, anchor.view(np.uint64))
+        alone = np.flatnonzero(plain)
         parts = [(alone, start[alone], start[alone] + lengths[alone] - LENGTH + 1)]
-        several = np.flatnonzero(sizes > 1)
+        several = np.flatnonzero(~plain)
         if len(several):
             ranks = rows.select(["no_id", "id", "text_key"]).take(several).to_pandas()
             ranks = ranks.groupby(["no_id", "id", "text_key"], dropna=False).ngroup().to_numpy()
