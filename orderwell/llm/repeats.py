@@ -31,7 +31,8 @@ SEGMENT_STRINGS = 128
 FILTER_BITS = 1 << 28
 _GRAMS = LENGTH - GRAM + 1
 _PART = 1 << 20
-_COLLECTION = 4000
+# Segments sorted together; few enough for a processor's cache.
+_COLLECTION = 256
 _ODD_1, _ODD_2, _ODD_3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -113,21 +114,20 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
 
 def sorted_strings(collection: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(segment, start) of every suffix of the collection of at least ``LENGTH`` bytes, in text order."""
-    count = len(collection)
-    lengths = np.fromiter(map(len, collection), np.int64, count)
+    lengths = np.fromiter(map(len, collection), np.int32, len(collection))
     joined = np.frombuffer(b"".join(collection), np.uint8)
-    ends = np.cumsum(lengths)
-    # The empty suffixes come first; `before` is the byte in front of each suffix.
-    segment, size = np.arange(count), np.zeros(count, np.int64)
+    ends = np.cumsum(lengths, dtype=np.int32)
+    begins = ends - lengths
+    # The empty suffixes of all segments come first, and each round grows every suffix by the byte before it.
+    empty = np.arange(len(collection), dtype=np.int32)
+    segment, at = empty, ends
     for _ in range(int(lengths.max())):
-        more = size < lengths[segment]
-        open_segment, open_size = segment[more], size[more]
-        before = joined[ends[open_segment] - open_size - 1]
-        order = np.argsort(before, kind="stable")
-        segment = np.concatenate([np.arange(count), open_segment[order]])
-        size = np.concatenate([np.zeros(count, np.int64), open_size[order] + 1])
-    long = size >= LENGTH
-    return segment[long], lengths[segment[long]] - size[long]
+        more = np.flatnonzero(at > begins[segment])
+        segment, at = segment[more], at[more] - 1
+        order = np.argsort(joined[at], kind="stable")
+        segment, at = np.concatenate([empty, segment[order]]), np.concatenate([ends, at[order]])
+    long = ends[segment] - at >= LENGTH
+    return segment[long], (at - begins[segment])[long]
 
 
 def _first_places(collection: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
