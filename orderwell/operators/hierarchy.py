@@ -21,7 +21,7 @@ from orderwell.functions.money import money_sum, zero_money
 from orderwell.session import checkpoint_root
 
 _WALK_SQL = """
-WITH RECURSIVE walk(category_id, ancestor_id, depth, path) AS (
+WITH RECURSIVE walk(category_id, ancestor_id, depth, path) MAX RECURSION LEVEL {levels} AS (
   SELECT id, id, 0, array(id) FROM {cats}
   UNION ALL
   SELECT w.category_id, c.parent_id, w.depth + 1, array_append(w.path, c.parent_id)
@@ -30,7 +30,7 @@ WITH RECURSIVE walk(category_id, ancestor_id, depth, path) AS (
   JOIN {cats} p ON p.id = c.parent_id
   WHERE NOT array_contains(w.path, c.parent_id)
 )
-SELECT category_id, ancestor_id, depth, path FROM walk
+SELECT category_id, ancestor_id, depth, path FROM walk LIMIT ALL
 """
 
 
@@ -45,7 +45,8 @@ def upward_walk(categories: DataFrame) -> DataFrame:
     spark = categories.sparkSession
     checkpoint_root(spark)
     cats = categories.select("id", "parent_id").checkpoint(eager=True)
-    return spark.sql(_WALK_SQL, cats=cats)
+    # A path visits each category at most once, so no walk takes more steps than there are categories.
+    return spark.sql(_WALK_SQL.replace("{levels}", str(cats.count() + 2)), cats=cats)
 
 
 def category_closure(categories: DataFrame) -> DataFrame:

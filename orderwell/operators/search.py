@@ -125,7 +125,11 @@ def parse_instant(text) -> dt.datetime | None:
         return None
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    return value.astimezone(dt.timezone.utc)
+    try:
+        return value.astimezone(dt.timezone.utc)
+    except OverflowError:  # the offset moves it past the first or last year
+        end = dt.datetime.max if value.year == dt.MAXYEAR else dt.datetime.min
+        return end.replace(tzinfo=dt.timezone.utc)
 
 
 def filter_date_range(date_from=None, date_to=None) -> Column | None:
@@ -407,10 +411,6 @@ def order_page(
     ordering = sort_order(sort, order)
     if filters.interleaves:
         depth = o + n
-        spark = raw_orders.sparkSession
-        current = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-        if depth > current:
-            spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(depth))
         keys = page(status_rank(matches, depth), [F.col("_rank").asc(), *ordering], n, o)
     else:
         keys = page(matches, ordering, n, o)

@@ -13,6 +13,7 @@ from orderwell.functions.text import blank_to_null
 from orderwell.operators import hierarchy as H
 from orderwell.operators.search import clamp_offset, clamp_page_size, page
 from orderwell.plans import inputs
+from orderwell.session import work_dir
 from orderwell.sources import ingest
 from orderwell.sources.feeds import orders_once
 
@@ -74,10 +75,12 @@ def ingest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _categories(spark, data_dir)
 
 
-def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current categories with the incoming changes merged in."""
+def upsert_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the incoming changes into the current categories, write the table and return it as stored."""
     incoming = ingest.ingest_categories(inputs.feed(spark, data_dir, "category_updates"))
-    return H.upsert_categories(_categories(spark, data_dir), incoming)
+    path = out_dir or f"{work_dir(spark, 'upsert')}/categories"
+    H.upsert_categories(_categories(spark, data_dir), incoming).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def backfill_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ large share of all orders).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,9 +65,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
+    """A new, unique path under the shared checkpoint root for one run; writing to it makes the folder."""
     root = checkpoint_root(spark)
-    path = f"{root}/orderwell/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/orderwell/{name}-{uuid.uuid4().hex[:12]}"
