@@ -112,22 +112,51 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
     return bits
 
 
+def _transform(collection: list[bytes], lengths: np.ndarray) -> np.ndarray:
+    """The byte before each suffix of the collection, in text order of the suffixes.
+
+    Starts from the empty suffixes and inserts one suffix of every segment each
+    round.  A suffix's place follows from the bytes before the suffixes so far.
+    Before a whole segment stands an end mark that is larger than any byte.
+    """
+    kind, end = (np.uint16, 256) if any(255 in s for s in collection) else (np.uint8, 255)
+    before = np.full((lengths.max() + 1, len(collection)), end, kind)
+    for i, data in enumerate(collection):
+        before[: len(data), i] = np.frombuffer(data, np.uint8)[::-1]
+    transform = before[0]
+    segment = at = np.arange(len(collection))
+    for size in range(1, len(before)):
+        more = lengths[segment] >= size
+        segment, at = segment[more], at[more]
+        newest = np.zeros(len(transform), bool)
+        newest[at] = True
+        segment = segment[np.argsort(transform[at], kind="stable")]
+        at = np.flatnonzero(newest[np.argsort(transform, kind="stable")]) + len(collection)
+        older = np.ones(len(transform) + len(at), bool)
+        older[at] = False
+        wider = np.empty(len(older), kind)
+        wider[older] = transform
+        wider[at] = before[size, segment]
+        transform = wider
+    return transform
+
+
 def sorted_strings(collection: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(segment, start) of every suffix of the collection of at least ``LENGTH`` bytes, in text order."""
-    lengths = np.fromiter(map(len, collection), np.int32, len(collection))
-    joined = np.frombuffer(b"".join(collection), np.uint8)
-    ends = np.cumsum(lengths, dtype=np.int32)
-    begins = ends - lengths
-    # The empty suffixes of all segments come first, and each round grows every suffix by the byte before it.
-    empty = np.arange(len(collection), dtype=np.int32)
-    segment, at = empty, ends
-    for _ in range(int(lengths.max())):
-        more = np.flatnonzero(at > begins[segment])
-        segment, at = segment[more], at[more] - 1
-        order = np.argsort(joined[at], kind="stable")
-        segment, at = np.concatenate([empty, segment[order]]), np.concatenate([ends, at[order]])
-    long = ends[segment] - at >= LENGTH
-    return segment[long], (at - begins[segment])[long]
+    count = len(collection)
+    lengths = np.fromiter(map(len, collection), np.int64, count)
+    order = np.argsort(_transform(collection, lengths), kind="stable")
+    longer = np.empty(len(order), np.int64)  # the place of the suffix that has one more byte in front
+    longer[order] = np.arange(count, count + len(order))
+    found, start = np.full(len(order), -1), np.empty(len(order), np.int64)
+    segment = at = np.arange(count)
+    for size in range(1, int(lengths.max()) + 1):
+        more = lengths[segment] >= size
+        segment, at = segment[more], longer[at[more]]
+        if size >= LENGTH:
+            found[at], start[at] = segment, lengths[segment] - size
+    long = found >= 0
+    return found[long], start[long]
 
 
 def _first_places(collection: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
