@@ -241,6 +241,18 @@ def _by_anchor(rows: pa.Table) -> Iterator[pa.Table]:
         start = end
 
 
+def _without(data: bytes, runs: list[list[int]]) -> tuple[int, int, bytes]:
+    """(removed bytes, removed spans, the rest) without the strings that start in the ``runs``, from first to before end."""
+    kept, spans, at = [], 0, 0
+    for first, end in runs:
+        if first > at or not spans:
+            spans += 1
+            kept.append(data[at:first])
+        at = end + LENGTH - 1
+    rest = b"".join([*kept, data[at:]])
+    return len(data) - len(rest), spans, rest
+
+
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """Cut from each text every byte covered by a ``LENGTH``-byte string that also starts earlier.
 
@@ -299,12 +311,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             if first.is_valid:
                 np.add.at(repeated, first.values.to_numpy(), -1)
                 np.add.at(repeated, end.values.to_numpy(), 1)
-            at = np.flatnonzero(np.cumsum(repeated) > 0)
-            change = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + LENGTH, minlength=len(data) + 1)[: len(data) + 1]
-            removed = np.cumsum(change)[: len(data)] > 0
-            spans = int(np.count_nonzero(removed[1:] & ~removed[:-1]) + removed[:1].sum())
-            kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
-            rows.append((len(data) - len(kept), spans, kept))
+            edges = np.flatnonzero(np.diff(np.cumsum(repeated) > 0, prepend=False))
+            rows.append(_without(data, edges.reshape(-1, 2).tolist()))
         removed, spans, kept = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.StructArray.from_arrays(
             [pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], names=["n_removed", "n_spans", "kept"]
