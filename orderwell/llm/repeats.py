@@ -33,6 +33,8 @@ _GRAMS = LENGTH - GRAM + 1
 _PART = 1 << 20
 # Segments sorted together; few enough for a processor's cache.
 _COLLECTION = 256
+# Bytes of segments that a task holds to find copies among them.
+_HELD_BYTES = 1 << 26
 _ODD_1, _ODD_2, _ODD_3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -241,6 +243,14 @@ def _by_anchor(rows: pa.Table) -> Iterator[pa.Table]:
         start = end
 
 
+def _distinct(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Each distinct segment once, with its first place, so that copies do not all cross the shuffle."""
+    place = ["id", "text_key", "start"]
+    rows = pa.Table.from_batches(parts).sort_by([(name, "ascending") for name in place])
+    first = rows.group_by(["anchor", "data"], use_threads=False).aggregate([(name, "first") for name in place])
+    return first.select(["anchor", "data", *(f"{name}_first" for name in place)]).rename_columns(["anchor", "data", *place]).to_batches(10_000)
+
+
 def _without(data: bytes, runs: list[list[int]]) -> tuple[int, int, bytes]:
     """(removed bytes, removed spans, the rest) without the strings that start in the ``runs``, from first to before end."""
     kept, spans, at = [], 0, 0
@@ -269,7 +279,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs))
     names = ["anchor", "data", "id", "text_key", "start"]
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), 256):
                 part = batch.slice(begin, 256)
@@ -289,11 +299,22 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                      part.column(0).take(row), part.column(1).take(row), pa.array(np.concatenate(start))], names=names
                 )
 
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for part in listed(batches):
+            held.append(part)
+            if sum(h.nbytes for h in held) >= _HELD_BYTES:
+                yield from _distinct(held)
+                held = []
+        if held:
+            yield from _distinct(held)
+
     keyed = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_key().alias("text_key"), text_bytes().alias("data"))
     found = keyed.mapInArrow(candidates, "anchor bigint, data binary, id bigint, text_key bigint, start bigint")
     place = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "start")).alias("place")
-    distinct = found.groupBy("anchor", "data").agg(place).select("anchor", "data", "place.*")
-    runs = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    # Dealt out by anchor once; both the grouping and the sort below keep to that.
+    distinct = found.repartition("anchor").groupBy("anchor", "data").agg(place).select("anchor", "data", "place.*")
+    runs = distinct.sortWithinPartitions("anchor").mapInArrow(
         _kept_runs, "id bigint, text_key bigint, first bigint, end bigint"
     )
     runs = stored(runs, "first-places").groupBy("id", "text_key").agg(F.collect_list(F.struct("first", "end")).alias("runs"))
