@@ -213,6 +213,21 @@ def near_links(values: DataFrame, crowd: int = CROWD) -> DataFrame:
     return links.union(met.select("a", F.explode("values").alias("b")).filter("a != b").distinct())
 
 
+def _grouped(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CROWD) -> DataFrame:
+    """What ``group_near_copies`` returns, and root: a fingerprint that stands for the row's group and no other."""
+    prints = stored(
+        docs.select("doc_id", text_key().alias("text_key"), fingerprint_column(text_bytes(), words).alias("value")), "fingerprints"
+    )
+    values = stored(prints.groupBy("value").agg(F.min("doc_id").alias("first_id")), "values")
+    roots = components(near_links(values.select("value"), crowd)).withColumnRenamed("node", "value")
+    rooted = values.join(roots, "value", "left").withColumn("root", F.coalesce("root", "value"))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = rooted.join(lowest, "root").select("value", "component_id", "root")
+    return prints.join(groups, "value").select(
+        "doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "root"
+    )
+
+
 def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CROWD) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -221,26 +236,16 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int =
 
     A null, empty or blank text has the fingerprint zero and is linked like any
     other.  Rows that repeat, or have no doc_id, are grouped like others;
-    component_id is null only where no row of the group has a doc_id.  An empty
+    component_id is null only where no row of the group has a doc_id.  Groups
+    whose smallest doc_id is missing or the same share a component_id.  An empty
     table gives no rows.  Only doc_id and text are read.
     """
-    prints = stored(
-        docs.select("doc_id", text_key().alias("text_key"), fingerprint_column(text_bytes(), words).alias("value")), "fingerprints"
-    )
-    values = stored(prints.groupBy("value").agg(F.min("doc_id").alias("first_id")), "values")
-    roots = components(near_links(values.select("value"), crowd)).withColumnRenamed("node", "value")
-    rooted = values.join(roots, "value", "left").withColumn("root", F.coalesce("root", "value"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("value", "component_id")
-    return prints.join(groups, "value").select(
-        "doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id", "text_key"
-    )
+    return _grouped(docs, words, crowd).drop("root")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One whole row of ``docs``, all columns, of each group of near copies: that with the smallest doc_id."""
-    grouped = group_near_copies(docs)
-    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    first = _grouped(docs).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
     return chosen_rows(docs, first.select("first.doc_id", "first.text_key"))
 
 
