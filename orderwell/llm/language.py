@@ -133,13 +133,15 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def _predicted(docs: DataFrame) -> Column:
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
+
+
+def _predicted(docs: DataFrame, model: Model | None) -> Column:
     """The prediction for each row; null where the text has no letter or nothing could be learned."""
-    model = train(docs.filter(~held_out()))
     if model is None:
         return F.lit(None).cast("struct<lang: string, score: double>")
-    has_letter = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
-    return F.when(has_letter, language_column(docs.sparkSession, model, text_bytes()))
+    return F.when(_has_letter(), language_column(docs.sparkSession, model, text_bytes()))
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
@@ -151,7 +153,8 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     doc_id is held out.  Rows that repeat are predicted each on their own.
     Only doc_id, text and lang are read.
     """
-    return docs.select("doc_id", held_out().alias("held_out"), _predicted(docs).alias("found")).select(
+    found = _predicted(docs, train(docs.filter(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
         "doc_id",
         "held_out",
         F.coalesce("found.lang", F.lit(UNDETERMINED)).alias("lang_pred"),
@@ -162,9 +165,19 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
     """The rows of ``docs``, all columns, whose text is in one of ``languages``, or in any that was learned.
 
-    Texts that are ``und`` go.
+    Texts that are ``und`` go.  Where nothing could be learned, for want of rows
+    with a lang, every text with a letter stays; if ``languages`` are asked for,
+    that is an error, as no text can be told to be in one.
+
+    The score does not decide: some texts in a learned language score as low as
+    texts in others, so a least score would lose them.
     """
-    found = _predicted(docs)["lang"]
+    model = train(docs.filter(~held_out()))
+    if model is None:
+        if languages is not None and not docs.isEmpty():
+            raise ValueError("no document with a lang to learn languages from")
+        return docs.filter(_has_letter())
+    found = _predicted(docs, model)["lang"]
     return docs.filter(found.isNotNull() if languages is None else found.isin(languages))
 
 
