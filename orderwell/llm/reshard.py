@@ -6,7 +6,8 @@ new one is a minimum-cost flow: bytes that stay are free, bytes that move cost
 one each, and every new shard takes its even share.
 
 Within an old shard documents lie one after the other in blocks, and the flows
-cut that line into intervals.  A document goes where its first byte lies.  Those
+cut that line into intervals.  A larger shard has more blocks, not larger ones,
+as each block is sorted in one task.  A document goes where its first byte lies.  Those
 larger than a hundredth of a shard could upset the balance, so they are placed
 one by one first; there are at most a hundred for each new shard.
 """
@@ -21,7 +22,9 @@ from orderwell.llm.tables import read_table, stored, text_key
 from orderwell.session import work_dir
 
 SHARDS = 24
+# Blocks of an old shard at least, and bytes of a block on average at most.
 BLOCKS = 16
+BLOCK_BYTES = 1 << 24
 HEAVY_SHARE = 100
 ROW_BYTES = 8
 
@@ -94,18 +97,29 @@ def reshard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     A null text has no bytes.  Rows that repeat, or have no doc_id, are placed
     each on their own.  An empty table gives no rows.  Further columns are left
-    out.  The number of files, not of rows, bounds what the driver solves.
+    out.  The numbers of files and blocks, not of rows, bound what the driver solves.
     """
     spark = docs.sparkSession
     rows = docs.select(
         F.input_file_name().alias("old"), "doc_id", "text", text_key().alias("text_key"), _size(F.col("text")).alias("size")
-    ).withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(BLOCKS)).cast("int"))
+    )
     narrow = stored(rows.drop("text"), "sizes")
-    total = narrow.agg(F.sum("size")).first()[0] or 0
+    files = [(r["old"], r["bytes"]) for r in narrow.groupBy("old").agg(F.sum("size").alias("bytes")).collect()]
+    total = sum(size for _, size in files)
+    # A row for each file.
+    split = F.broadcast(
+        spark.createDataFrame([(name, max(BLOCKS, -(-size // BLOCK_BYTES))) for name, size in files], "old string, blocks long")
+    )
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id", "text_key"), "blocks").cast("int")
+        return rows.join(split, "old").withColumn("block", block).drop("blocks")
+
+    narrow = in_blocks(narrow)
     heavy = total // shards // HEAVY_SHARE
     lined = _lined_up(narrow, heavy)
 
-    # BLOCKS rows for each file.
+    # A row for each block.
     blocks = narrow.groupBy("old", "block").agg(F.sum(F.when(F.col("size") <= heavy, F.col("size")).otherwise(0)).alias("light"))
     blocks = sorted((r["old"], r["block"], r["light"]) for r in blocks.collect())
     names = sorted({name for name, _, _ in blocks})
@@ -135,7 +149,7 @@ def reshard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             if not queue[0][1]:
                 queue.pop(0)
 
-    # Both are bounded by the numbers of files and shards.
+    # Both are bounded by the numbers of blocks and shards.
     cut = F.broadcast(spark.createDataFrame(intervals, "old string, block int, first long, end long, to int"))
     single = F.broadcast(spark.createDataFrame(placed_heavy, "old string, block int, nth int, alone int"))
 
@@ -152,7 +166,7 @@ def reshard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     earlier = Window.partitionBy("shard").orderBy("old", "block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(counts.select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
     within = F.row_number().over(Window.partitionBy("old", "block", "shard").orderBy("nth")) - 1
-    result = placed(_lined_up(rows, heavy)).withColumn("within", within).join(offsets, part)
+    result = placed(_lined_up(in_blocks(rows), heavy)).withColumn("within", within).join(offsets, part)
     result = result.select("old", "doc_id", "text", "size", "shard", (F.col("offset") + F.col("within")).alias("slot"))
 
     spread = counts.groupBy("shard").agg(F.collect_set("old").alias("olds")).collect()
