@@ -301,7 +301,7 @@ def status_rank(rows: DataFrame, depth: int | None = None) -> DataFrame:
     """Add ``_rank``: newest-first place of the row within its status.
 
     With ``depth`` only ranks up to ``depth`` are kept, which Spark applies
-    per task before the shuffle.
+    per task before the shuffle unless ``depth`` is large.
     """
     w = Window.partitionBy("status").orderBy(F.desc("created_at"), F.asc("id"))
     ranked = rows.withColumn("_rank", F.row_number().over(w))
@@ -381,7 +381,8 @@ def fetch_page(raw_orders: DataFrame, products: DataFrame, keys: DataFrame) -> D
 class Page:
     """One page of the order list: ``data`` (position and listing columns) and ``total`` (one row).
 
-    Both are lazy; ``total`` is right even when the page is past the end.
+    Both are lazy, but for the ranks of deep interleaved pages; ``total`` is
+    right even when the page is past the end.
     """
 
     data: DataFrame
@@ -411,7 +412,12 @@ def order_page(
     ordering = sort_order(sort, order)
     if filters.interleaves:
         depth = o + n
-        keys = page(status_rank(matches, depth), [F.col("_rank").asc(), *ordering], n, o)
+        if depth <= int(raw_orders.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+            ranked = status_rank(matches, depth)
+        else:
+            # Spark no longer cuts ranks per task, and would rank a whole status in one.
+            ranked = with_positions(matches, newest_first(), name="_rank", group=["status"]).filter(F.col("_rank") <= depth)
+        keys = page(ranked, [F.col("_rank").asc(), *ordering], n, o)
     else:
         keys = page(matches, ordering, n, o)
     total = matches.agg(F.count(F.lit(1)).alias("total"))

@@ -118,6 +118,25 @@ def test_interleaved_page_matches_brute_force(spark, small_dir):
     assert {r.total for r in page} == {len(kept)}
 
 
+def test_deep_interleaved_page_ranks_across_tasks(spark):
+    start = dt.datetime(2024, 1, 1)
+    made = [(start + dt.timedelta(minutes=i // 2), "approved" if i % 13 == 0 else "pending", "a", None) for i in range(1300)]
+    rows = _rows(spark, made)
+    found = Q.order_page(
+        rows.drop("product_name"), rows.select("product_id", "product_name").distinct(),
+        Q.OrderFilters(statuses="pending,approved"), limit=20, offset=1100,
+    )
+    newest = sorted(range(len(made)), key=lambda i: (start - made[i][0], f"o{i}"))
+    rank, seen = {}, {"pending": 0, "approved": 0}
+    for i in newest:
+        seen[made[i][1]] += 1
+        rank[i] = seen[made[i][1]]
+    want = [f"o{i}" for i in sorted(newest, key=rank.get)[1100:1120]]
+    assert [r.id for r in sorted(found.data.collect(), key=lambda r: r.position)] == want
+    plan = found.data._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number() windowspecdefinition(status" not in plan
+
+
 def test_min_total_amounts_of_any_size(spark):
     rows = spark.createDataFrame([(Decimal("999.99"),), (Decimal("1000.00"),), (Decimal("-5.00"),)],
                                  "total_price decimal(18,2)")
