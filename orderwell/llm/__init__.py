@@ -1,6 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
-Each module holds one operator on a table of documents (``doc_id``, ``text``
+Most modules hold one operator on a table of documents (``doc_id``, ``text``
 and any further columns) and a job of ``(spark, data_dir)`` that applies it to
 the stored tables:
 
@@ -14,4 +14,7 @@ the stored tables:
 * ``url_rules``: allow and block rules on page addresses
 * ``language``: language identification
 * ``repeats``: long byte strings that occur earlier in the corpus
+* ``archive``: web pages as WARC records, each payload stored once
+* ``prefix_tree``: what conversations share at their beginning
+* ``hard_negatives``: vectors of another label that score nearly as high as a positive
 """

@@ -53,3 +53,27 @@ def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def _names(docs: DataFrame) -> list[Column]:
     return [F.col(f"`{name}`") for name in docs.columns]
+
+
+# Fewer keys than this can each hold more than one part in this many of all rows.
+HOT_KEYS = 10_000
+
+
+def joined_by_key(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of the one row that ``groups`` has for their ``key``, or nulls.
+
+    Rows of keys that hold more than a ten-thousandth of all rows get theirs
+    from a broadcast table, which has fewer than ``HOT_KEYS`` rows at any size,
+    and are spread over all tasks.  The others are shuffled by key.  ``key`` is
+    text.
+    """
+    added = [c for c in groups.columns if c != key]
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    hot = counts.filter(F.col("_rows") * HOT_KEYS > rows.count()).join(groups, key)
+    marked = rows.join(F.broadcast(hot.select(key, F.struct(*added).alias("_hot"))), key, "left")
+    # A key of its own for each row that has been served; no group has it.
+    spread = F.concat(F.lit("#"), F.xxhash64(*rows.columns).cast("string"))
+    marked = marked.withColumn("_key", F.when(F.col("_hot").isNull(), F.col(key)).otherwise(spread))
+    others = groups.select(F.col(key).alias("_key"), F.struct(*added).alias("_other"))
+    row = F.coalesce("_hot", "_other")
+    return marked.join(others, "_key", "left").select(*rows.columns, *[row[c].alias(c) for c in added])
