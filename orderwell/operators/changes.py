@@ -63,6 +63,11 @@ def _changed_full_rows(orders: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
+def named_orders(commands: DataFrame) -> DataFrame:
+    """``id``: the orders that commands (with ``order_id``) name, each once."""
+    return commands.select(F.col("order_id").alias("id")).distinct()
+
+
 # ---- patches -----------------------------------------------------------------
 
 
