@@ -38,19 +38,21 @@ def _one_row_per_id(df: DataFrame, what: str, copies_allowed: bool) -> DataFrame
 
     With ``copies_allowed`` identical rows collapse and only differing rows
     fail; otherwise any second row fails.  The check is one aggregate on the
-    id, combined map-side, so repeated ids collapse before the shuffle.
+    id, combined map-side, so repeated ids collapse before the shuffle.  Each
+    row crosses it once; copies are compared by a 64-bit hash of their values.
     """
     others = [c for c in df.columns if c != "id"]
+    # The hash passes over nulls, so it also takes where they are.
+    values = F.xxhash64(*others, *[F.isnull(c) for c in others])
     agg = df.groupBy("id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min(F.struct(*others)).alias("_lo"),
-        F.max(F.struct(*others)).alias("_hi"),
+        F.first(F.struct(*others)).alias("_row"),
+        F.min(values).alias("_lo"),
+        F.max(values).alias("_hi"),
     )
-    clash = ~F.col("_lo").eqNullSafe(F.col("_hi")) if copies_allowed else F.col("_n") > 1
+    clash = F.col("_lo") != F.col("_hi") if copies_allowed else F.col("_n") > 1
     message = F.concat(F.lit(f"{what}: conflicting rows for id "), F.col("id"))
-    checked = agg.select(
-        "id", F.when(clash, F.raise_error(message)).otherwise(F.col("_lo")).alias("_row")
-    )
+    checked = agg.select("id", F.when(clash, F.raise_error(message)).otherwise(F.col("_row")).alias("_row"))
     return checked.select("id", *[F.col("_row")[c].alias(c) for c in others])
 
 
@@ -58,9 +60,9 @@ def _trimmed_ids(raw: DataFrame) -> DataFrame:
     return raw.withColumn("id", strip_ws("id")).filter(F.col("id").isNotNull() & (F.col("id") != ""))
 
 
-def ingest_orders(raw: DataFrame) -> DataFrame:
-    """The typed orders table from the order feed."""
-    rows = _trimmed_ids(raw).select(
+def typed_order_rows(raw: DataFrame) -> DataFrame:
+    """The rows of the order feed with their stored types and values, copies included."""
+    return _trimmed_ids(raw).select(
         "id",
         "supplier_id",
         "product_id",
@@ -73,11 +75,14 @@ def ingest_orders(raw: DataFrame) -> DataFrame:
         F.col("updated_at").cast("timestamp").alias("updated_at"),
         blank_to_null("warehouse").alias("warehouse"),
         "notes",
+        F.lit(0).alias("version"),
+        F.lit(False).alias("flagged"),
     )
-    once = _one_row_per_id(rows, "orders", copies_allowed=True)
-    return once.select(
-        *once.columns, F.lit(0).alias("version"), F.lit(False).alias("flagged")
-    )
+
+
+def ingest_orders(raw: DataFrame) -> DataFrame:
+    """The typed orders table from the order feed."""
+    return _one_row_per_id(typed_order_rows(raw), "orders", copies_allowed=True)
 
 
 def parse_rating(c: Column | str) -> Column:
