@@ -450,8 +450,8 @@ def replay_outcomes(orders: DataFrame, patches: DataFrame, commands: DataFrame)
     effect inside it, and the running version and status.
 
     Columns: kind ('patch' or 'bulk'), job_id, seq, pos, ts, order_id,
-    action, requested status and notes, outcome, old_status, status after,
-    flagged, version, writes.
+    action, requested status and notes, outcome, old_status, status and notes
+    after, flagged, version, writes.
     """
     edits = patches.select(
         F.lit(0).alias("src"), "seq", F.lit(0).alias("pos"), "ts", "order_id",
@@ -517,7 +517,7 @@ def replay_outcomes(orders: DataFrame, patches: DataFrame, commands: DataFrame)
     three = keyed_running(
         two, "order_id", TIME_ORDER,
         counts={"_writes": F.col("writes"), "_flags": F.col("_flag")},
-        lasts={"_before": F.col("_after")},
+        lasts={"_before": F.col("_after"), "_noted": F.when(F.col("_ok"), F.col("notes"))},
     )
     old_status = F.when(found, F.coalesce(F.col("_before"), F.col("_s0")))
     patch_outcome = (
@@ -538,6 +538,7 @@ def replay_outcomes(orders: DataFrame, patches: DataFrame, commands: DataFrame)
         F.when(is_patch, patch_outcome).otherwise(bulk_outcome).alias("outcome"),
         old_status.alias("old_status"),
         F.col("_after").alias("status_after"),
+        F.coalesce(F.when(F.col("_ok"), F.col("notes")), F.col("_noted"), F.col("_n0")).alias("notes_after"),
         F.when(found, F.col("_f0") | (F.col("_flags") >= 1)).alias("flagged"),
         F.when(found, F.col("_v0") + F.col("_writes")).cast("int").alias("version"),
         "writes",

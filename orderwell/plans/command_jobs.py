@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwell.functions.text import strip_ws
 from orderwell.operators import anomalies as A
 from orderwell.operators import changes as C
 from orderwell.operators import stats as S
@@ -30,9 +31,17 @@ BULK_OUTCOME_COLUMNS = ("job_id", "pos", "order_id", "action", "outcome", "statu
 PATCH_OUTCOME_COLUMNS = ("seq", "ts", "order_id", "supplier_id", "outcome", "old_status", "new_status", "version")
 
 
-def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed orders table built from the order feed."""
-    return ingest.ingest_orders(inputs.feed(spark, data_dir, "purchase_orders"))
+def typed_orders(spark: SparkSession, data_dir: str, named: DataFrame | None = None) -> DataFrame:
+    """The typed orders table built from the order feed.
+
+    With ``named``, only orders whose ``id`` it has; the others are left out
+    before copies are collapsed, so they are not shuffled.
+    """
+    feed = inputs.feed(spark, data_dir, "purchase_orders")
+    if named is not None:
+        wanted = named.select(F.col("id").alias("_named"))
+        feed = feed.join(wanted, strip_ws("id") == F.col("_named"), "left_semi")
+    return ingest.ingest_orders(feed)
 
 
 @contextmanager
@@ -71,11 +80,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def run_patches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Apply every patch; write ``outcomes``, ``orders`` and ``events`` under ``out_dir``."""
+    """Apply every patch; write ``outcomes``, ``changed`` and all ``orders``, and ``events`` under ``out_dir``."""
     target = out_dir or work_dir(spark, "patches")
-    with kept(typed_orders(spark, data_dir)) as orders:
-        outcomes = _write(C.patch_outcomes(orders, patches(spark, data_dir)), f"{target}/outcomes")
-        updated = _write(C.patched_orders(orders, outcomes), f"{target}/orders")
+    edits = patches(spark, data_dir)
+    with kept(typed_orders(spark, data_dir, C.named_orders(edits))) as named:
+        outcomes = _write(C.patch_outcomes(named, edits), f"{target}/outcomes")
+        changed = _write(C.patched_rows(named, outcomes), f"{target}/changed")
+    updated = _write(C.replace_rows(typed_orders(spark, data_dir), changed), f"{target}/orders")
     events = _write(C.order_updated_events(outcomes), f"{target}/events")
     return {"outcomes": outcomes, "orders": updated, "events": events}
 
@@ -87,14 +98,14 @@ def apply_patches(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def order_updated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One order_updated event per successful edit with a status."""
-    orders = typed_orders(spark, data_dir)
-    return C.order_updated_events(C.patch_outcomes(orders, patches(spark, data_dir)))
+    edits = patches(spark, data_dir)
+    return C.order_updated_events(C.patch_outcomes(typed_orders(spark, data_dir, C.named_orders(edits)), edits))
 
 
 def stale_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supplier and month, versioned edits made against current, stale or future versions."""
     edits = patches(spark, data_dir)
-    outcomes = C.patch_outcomes(typed_orders(spark, data_dir), edits)
+    outcomes = C.patch_outcomes(typed_orders(spark, data_dir, C.named_orders(edits)), edits)
     return C.stale_edit_report(outcomes, edits)
 
 
@@ -118,7 +129,8 @@ def late_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_patch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned edits judged against the stored orders: one winner per order and version."""
-    return C.resolve_patch_conflicts(typed_orders(spark, data_dir), patches(spark, data_dir))
+    edits = patches(spark, data_dir)
+    return C.resolve_patch_conflicts(typed_orders(spark, data_dir, C.named_orders(edits)), edits)
 
 
 # ---- bulk jobs -------------------------------------------------------------------
@@ -137,15 +149,18 @@ def validate_bulk_requests(spark: SparkSession, data_dir: str, max_ids: int = C.
 def run_bulk_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Apply every accepted job in queue order and write all of its results under ``out_dir``.
 
-    Written: ``outcomes`` (one row per listed id), ``orders`` (updated),
-    ``progress``, ``events`` (bulk_completed) and ``rejected`` (requests
+    Written: ``outcomes`` (one row per listed id), ``changed`` orders and all
+    ``orders`` (updated), ``progress``, ``events`` (bulk_completed) and ``rejected`` (requests
     refused, with their error).
     """
     target = out_dir or work_dir(spark, "bulk")
-    with kept(parsed_jobs(spark, data_dir)) as jobs, kept(typed_orders(spark, data_dir)) as orders:
+    with kept(parsed_jobs(spark, data_dir)) as jobs:
         accepted = C.accepted_jobs(jobs)
-        outcomes = _write(C.bulk_outcomes(orders, C.bulk_commands(accepted)), f"{target}/outcomes")
-        updated = _write(C.bulk_changed_orders(orders, outcomes), f"{target}/orders")
+        commands = C.bulk_commands(accepted)
+        with kept(typed_orders(spark, data_dir, C.named_orders(commands))) as named:
+            outcomes = _write(C.bulk_outcomes(named, commands), f"{target}/outcomes")
+            changed = _write(C.bulk_changed_rows(named, outcomes), f"{target}/changed")
+        updated = _write(C.replace_rows(typed_orders(spark, data_dir), changed), f"{target}/orders")
         progress = _write(C.job_progress(accepted, outcomes), f"{target}/progress")
         rejected = _write(
             C.validate_bulk_requests(jobs).filter(F.col("error").isNotNull()), f"{target}/rejected"
@@ -161,8 +176,8 @@ def apply_bulk_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _bulk_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     accepted = C.accepted_jobs(parsed_jobs(spark, data_dir))
-    outcomes = C.bulk_outcomes(typed_orders(spark, data_dir), C.bulk_commands(accepted))
-    return accepted, outcomes
+    commands = C.bulk_commands(accepted)
+    return accepted, C.bulk_outcomes(typed_orders(spark, data_dir, C.named_orders(commands)), commands)
 
 
 def job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,15 +255,23 @@ def run_bulk_action(
     return full.select("pos", "order_id", "outcome", "status", "flagged", "version")
 
 
+def replayed_commands(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Replay all edits and accepted bulk jobs together in time order; write and return the ``outcomes``."""
+    edits = patches(spark, data_dir)
+    commands = C.bulk_commands(C.accepted_jobs(parsed_jobs(spark, data_dir)))
+    named = C.named_orders(edits.select("order_id").unionByName(commands.select("order_id")))
+    orders = typed_orders(spark, data_dir, named)
+    return _write(C.replay_outcomes(orders, edits, commands), f"{target}/outcomes")
+
+
 def replay_command_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay all edits and accepted bulk jobs together in time order; return the final orders.
 
     The per-command outcomes are written beside the final orders table.
     """
     target = out_dir or work_dir(spark, "replay")
-    commands = C.bulk_commands(C.accepted_jobs(parsed_jobs(spark, data_dir)))
+    outcomes = replayed_commands(spark, data_dir, target)
     with kept(typed_orders(spark, data_dir)) as orders:
-        outcomes = _write(C.replay_outcomes(orders, patches(spark, data_dir), commands), f"{target}/outcomes")
         return _write(C.replayed_orders(orders, outcomes), f"{target}/orders")
 
 
