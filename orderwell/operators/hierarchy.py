@@ -2,13 +2,13 @@
 
 Categories form a single-parent adjacency list that may contain faults: a
 category that is its own parent, loops of parent links, and parents that
-name no category.  Every walk here follows parent links upward with a
-recursive CTE that carries the path walked so far and refuses to revisit a
-category, so it terminates on any input; each step is a distributed join.
+name no category.  Because each category has one parent, the walk up from a
+category is a single chain, which ends at the top or comes back to a category
+it has visited.
 
-Because each category has one parent, the upward walk from a category is a
-single chain, so the closure has exactly one row per (ancestor, category)
-pair, at the shortest distance.
+Walks grow by doubling: once every category knows its ancestors up to a
+distance, those of the ancestor at that distance give the next ones.  So a tree
+of a thousand levels takes ten rounds of joins.
 """
 
 from __future__ import annotations
@@ -20,33 +20,30 @@ from orderwell.functions.joins import sized_broadcast
 from orderwell.functions.money import money_sum, zero_money
 from orderwell.session import checkpoint_root
 
-_WALK_SQL = """
-WITH RECURSIVE walk(category_id, ancestor_id, depth, path) MAX RECURSION LEVEL {levels} AS (
-  SELECT id, id, 0, array(id) FROM {cats}
-  UNION ALL
-  SELECT w.category_id, c.parent_id, w.depth + 1, array_append(w.path, c.parent_id)
-  FROM walk w
-  JOIN {cats} c ON c.id = w.ancestor_id
-  JOIN {cats} p ON p.id = c.parent_id
-  WHERE NOT array_contains(w.path, c.parent_id)
-)
-SELECT category_id, ancestor_id, depth, path FROM walk LIMIT ALL
-"""
-
 
 def upward_walk(categories: DataFrame) -> DataFrame:
-    """``category_id``, ``ancestor_id``, ``depth``, ``path``: every category reached walking up.
+    """``category_id``, ``ancestor_id``, ``depth``: every category reached walking up, at its first visit.
 
     ``categories`` has ``id`` and ``parent_id``.  Depth 0 is the category
-    itself; ``path`` lists the ids from the category to ``ancestor_id``.
-    The parent links are checkpointed once, so each step of the walk joins
-    the stored links instead of recomputing them from the feed.
+    itself.  Each round is checkpointed, so plans do not grow.
     """
-    spark = categories.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(categories.sparkSession)
     cats = categories.select("id", "parent_id").checkpoint(eager=True)
-    # A path visits each category at most once, so no walk takes more steps than there are categories.
-    return spark.sql(_WALK_SQL.replace("{levels}", str(cats.count() + 2)), cats=cats)
+    known = cats.select(F.col("id").alias("parent_id"))
+    # ``step`` is the ancestor at distance ``span``; categories whose walk ends before have none.
+    jumps = cats.join(known, "parent_id", "left_semi").select(F.col("id").alias("category_id"), F.col("parent_id").alias("step"))
+    walk = cats.select(F.col("id").alias("category_id"), F.col("id").alias("ancestor_id"), F.lit(0).alias("depth"))
+    span = 1
+    while True:
+        beyond = walk.select(F.col("category_id").alias("step"), "ancestor_id", (F.col("depth") + span).alias("depth"))
+        further = jumps.join(beyond, "step").select("category_id", "ancestor_id", "depth")
+        found = further.join(walk, ["category_id", "ancestor_id"], "left_anti").checkpoint(eager=True)
+        if found.isEmpty():
+            return walk
+        walk = walk.union(found)
+        onward = jumps.select(F.col("category_id").alias("step"), F.col("step").alias("next"))
+        jumps = jumps.join(onward, "step").select("category_id", F.col("next").alias("step")).checkpoint(eager=True)
+        span *= 2
 
 
 def category_closure(categories: DataFrame) -> DataFrame:
@@ -71,12 +68,12 @@ def category_ancestry(categories: DataFrame) -> DataFrame:
     category, and 'cycle' when the next step would revisit a category.
     """
     walk = upward_walk(categories)
-    last = walk.groupBy("category_id").agg(
-        F.max_by(F.struct("ancestor_id", "path", "depth"), F.col("depth")).alias("w")
-    )
+    steps = F.array_sort(F.collect_list(F.struct("depth", "ancestor_id")))
+    last = walk.groupBy("category_id").agg(steps["ancestor_id"].alias("path"))
+    last = last.select("category_id", "path", F.element_at("path", -1).alias("top_id"))
     parents = categories.select(F.col("id").alias("_top"), F.col("parent_id").alias("_parent"))
     known = categories.select(F.col("id").alias("_known"))
-    tops = last.join(parents, F.col("w.ancestor_id") == F.col("_top"), "left").join(
+    tops = last.join(parents, F.col("top_id") == F.col("_top"), "left").join(
         known, F.col("_parent") == F.col("_known"), "left"
     )
     ends = (
@@ -86,9 +83,9 @@ def category_ancestry(categories: DataFrame) -> DataFrame:
     )
     return tops.select(
         "category_id",
-        F.col("w.path").alias("path"),
-        F.col("w.ancestor_id").alias("top_id"),
-        F.col("w.depth").cast("int").alias("depth"),
+        "path",
+        "top_id",
+        (F.size("path") - 1).alias("depth"),
         ends.alias("ends"),
     )
 
@@ -102,17 +99,15 @@ def category_cycles(categories: DataFrame) -> DataFrame:
     """
     walk = upward_walk(categories)
     last = walk.groupBy("category_id").agg(
-        F.max_by(F.struct("ancestor_id", "path", "depth"), F.col("depth")).alias("w")
+        F.max_by("ancestor_id", "depth").alias("last_id"),
+        F.count(F.lit(1)).cast("int").alias("cycle_size"),
+        F.min("ancestor_id").alias("cycle_id"),
     )
     parents = categories.select(F.col("id").alias("_top"), F.col("parent_id").alias("_parent"))
-    on_loop = last.join(parents, F.col("w.ancestor_id") == F.col("_top"), "inner").filter(
+    on_loop = last.join(parents, F.col("last_id") == F.col("_top"), "inner").filter(
         F.col("_parent") == F.col("category_id")
     )
-    return on_loop.select(
-        "category_id",
-        F.size("w.path").cast("int").alias("cycle_size"),
-        F.array_min("w.path").alias("cycle_id"),
-    )
+    return on_loop.select("category_id", "cycle_size", "cycle_id")
 
 
 def products_in_category(products: DataFrame, categories: DataFrame, root: str) -> DataFrame:

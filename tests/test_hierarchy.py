@@ -69,3 +69,18 @@ def test_upsert_and_backfill(spark):
     assert filled == [("a", "A", None, False), ("b", "B", "a", False), ("zz", "zz", None, True)]
     again = H.backfill_categories(H.backfill_categories(cur, used).drop("added"), used)
     assert again.filter("added").count() == 0
+
+
+def test_a_thousand_levels_and_a_long_cycle(spark):
+    """A chain of 1,000 categories, and one of 50 that leads into a loop of 300."""
+    chain = [(f"c{i:04d}", f"c{i - 1:04d}" if i else None) for i in range(1000)]
+    loop = [(f"l{i:03d}", f"l{(i + 1) % 300:03d}") for i in range(300)]
+    tail = [(f"t{i:02d}", f"t{i + 1:02d}" if i < 49 else "l007") for i in range(50)]
+    cats = spark.createDataFrame([(i, i, p) for i, p in chain + loop + tail], "id string, name string, parent_id string").coalesce(2)
+    closure = H.category_closure(cats)
+    assert closure.count() == 1000 * 1001 // 2 + 300 * 300 + sum(300 + i + 1 for i in range(50))
+    ends = {r.category_id: r for r in H.category_ancestry(cats).collect()}
+    assert ends["c0999"].path == [i for i, _ in reversed(chain)]
+    assert (ends["t00"].depth, ends["t00"].top_id, ends["t00"].ends) == (349, "l006", "cycle")
+    cycles = H.category_cycles(cats).collect()
+    assert {(r.category_id, r.cycle_size, r.cycle_id) for r in cycles} == {(i, 300, "l000") for i, _ in loop}
