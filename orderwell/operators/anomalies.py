@@ -14,12 +14,13 @@ fits the session limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.functions import rules as R
 from orderwell.functions.joins import sized_broadcast
 from orderwell.functions.money import MONEY_SUM, expected_total, safe_ratio
+from orderwell.functions.top import first_rows
 from orderwell.sources.feeds import orders_once
 
 ORDER_RULE_COLUMNS = (
@@ -77,18 +78,23 @@ def checked_orders(
     start_hour: int = 22,
     end_hour: int = 6,
     threshold: float = 0.5,
+    ratios: bool = True,
 ) -> DataFrame:
     """Orders with a known supplier and product, one boolean column per rule.
 
     ``orders`` may hold redelivered copies (same id, same values); each order
     appears once in the result.  ``products`` has ``product_id`` and ``price``
-    (missing price as 0).
+    (missing price as 0).  Without ``ratios`` the rule on risky suppliers is
+    left out, which needs a pass of its own over all orders.
     """
-    risk = sized_broadcast(supplier_risk(orders, suppliers, tolerance), suppliers)
+    known = supplier_risk(orders, suppliers, tolerance) if ratios else suppliers.select("supplier_id", "active", "active_text")
+    risk = sized_broadcast(known, suppliers)
     prices = sized_broadcast(products.select("product_id", "price"), products)
     once = orders_once(orders, ORDER_RULE_COLUMNS)
     joined = once.join(risk, "supplier_id", "inner").join(prices, "product_id", "inner")
     flags = R.rule_columns(tolerance, multiple, start_hour, end_hour, threshold)
+    if not ratios:
+        del flags["risky_supplier"]
     return joined.select("*", *[cond.alias(name) for name, cond in flags.items()])
 
 
@@ -166,16 +172,12 @@ def anomaly_severity_counts(anomalies: DataFrame) -> DataFrame:
 def anomaly_summary(anomalies: DataFrame, k: int = 10) -> DataFrame:
     """Per rule: ``rule``, ``order_count`` and ``sample_ids``, the k smallest order ids.
 
-    The sample is a per-rule top-k: Spark limits each map partition to k rows
-    per rule before the shuffle, so a rule hit by most orders costs no more
-    than a rare one.
+    No task ranks all orders of a rule that most of them break.
     """
     spark = anomalies.sparkSession
     hits = anomalies.select(F.explode("anomaly_types").alias("rule"), "order_id")
     counts = hits.groupBy("rule").agg(F.count(F.lit(1)).alias("order_count"))
-    ranked = hits.withColumn(
-        "rn", F.row_number().over(Window.partitionBy("rule").orderBy("order_id"))
-    ).filter(F.col("rn") <= k)
+    ranked = first_rows(hits, "rule", [F.asc("order_id")], k, "rn", spread="order_id")
     samples = ranked.groupBy("rule").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rn", "order_id"))), lambda s: s["order_id"]

@@ -25,9 +25,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.functions.joins import sized_broadcast
+from orderwell.functions.joins import rows_bound
 from orderwell.functions.money import safe_ratio
 from orderwell.functions.running import keyed_running
+from orderwell.session import broadcast_row_limit
 
 # Order statuses an edit may request (in any letter case).
 STATUSES = ("pending", "approved", "rejected", "shipped", "delivered", "cancelled")
@@ -380,6 +381,8 @@ def bulk_completed_events(progress: DataFrame) -> DataFrame:
 SUPPLIER_KEY_PREFIX = "supplier:"
 ALL_SUPPLIERS = "all-suppliers"
 EVERYONE = "everyone"
+# Parts of events, and of subscribers, where both are too many to broadcast.
+SPREAD = 8
 
 
 def route_events(order_events: DataFrame, bulk_events: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -389,7 +392,10 @@ def route_events(order_events: DataFrame, bulk_events: DataFrame, subscriptions:
     when unfiltered) and the everyone key.  Order events carry their
     supplier's key and the every-supplier key; bulk events the everyone key.
     Delivery is an equi-join on the key; the output size is the number of
-    deliveries.  The subscriber side is broadcast when its size allows.
+    deliveries.  The subscriber side is broadcast when its size allows.  Beyond
+    that, events and subscribers are dealt to ``SPREAD`` parts each, and every
+    part of the one meets every part of the other in its own task, so events
+    that go to everyone do not meet all subscribers in one.
     """
     listens = subscriptions.select(
         "subscriber_id",
@@ -400,7 +406,7 @@ def route_events(order_events: DataFrame, bulk_events: DataFrame, subscriptions:
             )
         ).alias("_key"),
     )
-    listens = sized_broadcast(listens, subscriptions)
+    few = rows_bound(subscriptions) <= broadcast_row_limit(subscriptions.sparkSession)
     orders_ev = order_events.select(
         F.lit("order_updated").alias("event_type"),
         F.col("seq").cast("string").alias("event_ref"),
@@ -416,7 +422,15 @@ def route_events(order_events: DataFrame, bulk_events: DataFrame, subscriptions:
         F.lit(EVERYONE).alias("_key"),
     )
     events = orders_ev.unionByName(bulk_ev)
-    return events.join(listens, "_key", "inner").select("event_type", "event_ref", "subscriber_id", "payload")
+    keys = ["_key"]
+    if few:
+        listens = F.broadcast(listens)
+    else:
+        every = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+        events = events.withColumn("_event_part", F.pmod(F.hash("event_ref"), F.lit(SPREAD)).cast("int")).withColumn("_listener_part", every)
+        listens = listens.withColumn("_listener_part", F.pmod(F.hash("subscriber_id"), F.lit(SPREAD)).cast("int")).withColumn("_event_part", every)
+        keys += ["_event_part", "_listener_part"]
+    return events.join(listens, keys, "inner").select("event_type", "event_ref", "subscriber_id", "payload")
 
 
 def list_commands(ids: DataFrame, action: str, ts) -> DataFrame:

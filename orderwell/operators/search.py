@@ -284,12 +284,20 @@ def clamp_offset(offset) -> int:
     return max(0, _whole_number(offset, 0))
 
 
+# Rows up to the end of a page beyond which the page is deep.
+DEEP_PAGE = 100_000
+
+
 def page(rows: DataFrame, order: list[Column], limit: int, offset: int) -> DataFrame:
     """Rows at positions offset+1 .. offset+limit of ``order``, with ``position``.
 
     Planned as a per-task top-(offset+limit) merged once; the position is
-    numbered over the page only.
+    numbered over the page only.  For deep pages, whose merge would not fit a
+    task, all rows are placed by task offsets instead.
     """
+    if offset + limit > DEEP_PAGE:
+        placed = with_positions(rows, order).filter(F.col("position").between(offset + 1, offset + limit))
+        return placed.select(F.col("position").cast("bigint").alias("position"), *rows.columns)
     taken = rows.orderBy(*order).offset(offset).limit(limit)
     numbered = taken.withColumn("_k", F.row_number().over(Window.orderBy(*order)))
     return numbered.select(
@@ -438,10 +446,33 @@ def list_orders(
     return result.data.withColumn("total", result.total.select(F.col("total")).scalar().cast("bigint"))
 
 
+# Most rows that the newest page looks at on its quick way.
+NEWEST_ROWS = 25_000
+
+
 def newest_orders_page(raw_orders: DataFrame, products: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
-    """The default list page: newest first, limit and offset clamped."""
-    keys = page(narrow_listing(raw_orders, products, {"created_at"}, False), newest_first(),
-                clamp_limit(limit), clamp_offset(offset))
+    """The default list page: newest first, limit and offset clamped.
+
+    Redelivered copies sort next to each other, so the newest rows of the feed
+    hold the newest orders, and no order has to be shuffled to find them.  Only
+    where copies fill these rows, or for deep pages, all orders are collapsed
+    first.
+    """
+    n, o = clamp_limit(limit), clamp_offset(offset)
+    taken = 2 * (o + n) + 100
+    if taken <= NEWEST_ROWS:
+        known = sized_broadcast(products.select("product_id"), products)
+        rows = raw_orders.select("id", "product_id", "created_at").join(known, "product_id", "left_semi")
+        newest = rows.select("id", "created_at").orderBy(*newest_first()).limit(taken).collect()
+        times = {r.id: r.created_at for r in newest}
+        if len(times) >= o + n or len(newest) < taken:
+            picked = list(times)[o : o + n]
+            keys = raw_orders.sparkSession.createDataFrame([(i, o + k + 1) for k, i in enumerate(picked)], "id string, position bigint")
+            if picked:
+                span = F.col("created_at").between(F.lit(times[picked[-1]]), F.lit(times[picked[0]]))
+                raw_orders = raw_orders.filter(span)
+            return fetch_page(raw_orders, products, keys)
+    keys = page(narrow_listing(raw_orders, products, {"created_at"}, False), newest_first(), n, o)
     return fetch_page(raw_orders, products, keys)
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.functions.joins import sized_broadcast
 from orderwell.functions.money import money_lit, money_sum, safe_ratio
 from orderwell.functions.months import created_in_months, month_labels, month_of
 from orderwell.functions.text import name_key
+from orderwell.functions.top import first_rows
 
 MICROS_PER_DAY = 86_400_000_000.0
 
@@ -255,10 +256,7 @@ def similar_supplier_names(raw_suppliers: DataFrame) -> DataFrame:
 def supplier_recent_orders(rows: DataFrame, k: int = 50) -> DataFrame:
     """For every supplier, its k newest listing rows with their ``rank`` (1 is newest).
 
-    The rank filter lets Spark keep only k rows per supplier in each task
-    before the shuffle, so a supplier with most orders sends no more than k
-    rows per task.
+    No task ranks all orders of a supplier that has most of them.
     """
-    w = Window.partitionBy("supplier_id").orderBy(F.desc("created_at"), F.asc("id"))
-    ranked = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = first_rows(rows, "supplier_id", [F.desc("created_at"), F.asc("id")], k, "rank")
     return ranked.select(F.col("rank").cast("int").alias("rank"), *rows.columns)

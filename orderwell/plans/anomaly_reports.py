@@ -39,34 +39,34 @@ def supplier_bad_ratio(spark: SparkSession, data_dir: str, tolerance="0.01") ->
 
 def price_mismatch_orders(spark: SparkSession, data_dir: str, tolerance="0.01") -> DataFrame:
     """Checked orders whose total differs from quantity x unit price by more than the tolerance."""
-    return A.price_mismatch_orders(_checked(spark, data_dir, tolerance=tolerance))
+    return A.price_mismatch_orders(_checked(spark, data_dir, tolerance=tolerance, ratios=False))
 
 
 def inactive_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked orders of suppliers that are inactive now, with the active flag as delivered."""
-    return A.inactive_supplier_orders(_checked(spark, data_dir))
+    return A.inactive_supplier_orders(_checked(spark, data_dir, ratios=False))
 
 
 def negative_quantity_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked orders with a negative quantity (returns)."""
-    return A.negative_quantity_orders(_checked(spark, data_dir))
+    return A.negative_quantity_orders(_checked(spark, data_dir, ratios=False))
 
 
 def timestamp_anomaly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked orders last updated before they were created."""
-    return A.timestamp_anomaly_orders(_checked(spark, data_dir))
+    return A.timestamp_anomaly_orders(_checked(spark, data_dir, ratios=False))
 
 
 def price_spike_orders(spark: SparkSession, data_dir: str, multiple=3) -> DataFrame:
     """Checked orders priced above ``multiple`` times the catalogue price."""
-    return A.price_spike_orders(_checked(spark, data_dir, multiple=multiple))
+    return A.price_spike_orders(_checked(spark, data_dir, multiple=multiple, ratios=False))
 
 
 def after_hours_orders(
     spark: SparkSession, data_dir: str, start_hour: int = 22, end_hour: int = 6
 ) -> DataFrame:
     """Checked orders created between ``start_hour`` and ``end_hour`` UTC, across midnight."""
-    return A.after_hours_orders(_checked(spark, data_dir, start_hour=start_hour, end_hour=end_hour))
+    return A.after_hours_orders(_checked(spark, data_dir, start_hour=start_hour, end_hour=end_hour, ratios=False))
 
 
 def risky_supplier_orders(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -9,6 +9,8 @@ import pytest
 
 from orderwell.operators import changes as C
 from orderwell.plans import command_jobs as CJ
+from orderwell.session import BROADCAST_ROW_LIMIT_KEY
+from tests.oracle import rows_of_spark
 from tests.sequential_model import apply_bulk_in_order, apply_patches_in_order, replay_in_time_order
 
 
@@ -279,3 +281,13 @@ def test_supplier_edit_activity_matches_the_models(spark, small_dir):
     got = {(r.supplier_id, r.month): (r.edits, r.edits_ok, r.bulk_commands, r.bulk_completed, r.success_rate)
            for r in CJ.supplier_edit_activity(spark, small_dir).collect()}
     assert got == {k: (*v, (v[1] + v[3]) / (v[0] + v[2])) for k, v in want.items()}
+
+
+def test_routing_without_broadcast(spark, small_dir):
+    """Many subscribers are dealt to parts, and each still gets its events once."""
+    usual = rows_of_spark(CJ.route_events(spark, small_dir))
+    spark.conf.set(BROADCAST_ROW_LIMIT_KEY, "1")
+    try:
+        assert rows_of_spark(CJ.route_events(spark, small_dir)) == usual
+    finally:
+        spark.conf.unset(BROADCAST_ROW_LIMIT_KEY)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderwell.functions.positions import with_positions
 from orderwell.functions.running import keyed_running
+from orderwell.functions.top import first_rows
 
 
 def test_keyed_running_matches_brute_force_with_hot_key(spark):
@@ -48,3 +50,19 @@ def test_running_max_over_one_key_spread_over_tasks(spark):
     for _, seq, v in rows:
         assert got[seq] == best
         best = v if best is None or v > best else best
+
+
+@pytest.mark.parametrize("k", [3, 5000])
+def test_first_rows_of_a_hot_key(spark, k):
+    """5,000 is beyond the size to which Spark itself cuts rankings."""
+    rng = random.Random(3)
+    rows = [("hot" if i % 10 else f"k{i % 70}", rng.randrange(2000), i) for i in range(12_000)]
+    df = spark.createDataFrame(rows, "k string, v int, id int").repartition(6)
+    first = first_rows(df, "k", [F.desc("v"), F.asc("id")], k, "place")
+    by_key = {}
+    for key, v, i in rows:
+        by_key.setdefault(key, []).append((-v, i))
+    want = {(key, i, n + 1) for key, found in by_key.items() for n, (_, i) in enumerate(sorted(found)[:k])}
+    assert {(r.k, r.id, r.place) for r in first.collect()} == want
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert ("_part" in plan) == (k > 1000)

@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from orderwell.operators import search as Q
 from orderwell.functions.text import like_contains_pattern
+from orderwell.operators import search as Q
+from orderwell.plans import inputs
+from orderwell.plans import order_search as J
+from tests.oracle import rows_of_spark
 
 
 def _rows(spark, rows):
@@ -198,3 +202,26 @@ def test_count_without_search_includes_unknown_products(spark, small_dir):
     want = sum(1 for r in rows.values() if r.status in ("pending", "approved")
                and (r.warehouse or "").strip() == "wh_north" and r.total_price >= Decimal("50"))
     assert got == want and got > 0
+
+
+@pytest.mark.parametrize("settings", [["NEWEST_ROWS"], ["NEWEST_ROWS", "DEEP_PAGE"]])
+def test_other_ways_to_a_page_agree(spark, small_dir, monkeypatch, settings):
+    """Pages placed by task offsets, and newest pages without the quick way, are the same pages."""
+    for offset in (0, 35, 10**6):
+        usual = rows_of_spark(J.newest_orders_page(spark, small_dir, 25, offset))
+        with monkeypatch.context() as patched:
+            for setting in settings:
+                patched.setattr(Q, setting, 10)
+            assert rows_of_spark(J.newest_orders_page(spark, small_dir, 25, offset)) == usual
+        assert sum(usual.values()) == (25 if offset < 10**6 else 0)
+
+
+def test_newest_page_of_an_order_delivered_very_often(spark, small_dir):
+    """One order fills the newest rows of the feed, so its copies are collapsed first."""
+    feed = inputs.feed(spark, small_dir, "purchase_orders")
+    products = inputs.products(spark, small_dir)
+    newest = Q.newest_orders_page(feed, products, 5)
+    copies = feed.join(newest.filter("position = 1").select("id"), "id", "left_semi").limit(1)
+    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(400)))).select(*feed.columns)
+    flooded = feed.unionByName(copies)
+    assert rows_of_spark(Q.newest_orders_page(flooded, products, 5)) == rows_of_spark(newest)
