@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space (space, tab, line breaks, form feed).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space: space, tab, line breaks, form feed.
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_ws(c: Column | str) -> Column:
     """Trim surrounding white space of every kind, not only spaces."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(_WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

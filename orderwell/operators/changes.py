@@ -51,9 +51,11 @@ def _state(orders: DataFrame) -> DataFrame:
 
 
 def replace_rows(orders: DataFrame, changed: DataFrame) -> DataFrame:
-    """Orders with every row whose id is in ``changed`` (full order rows) replaced by it."""
-    kept = orders.join(changed.select("id"), "id", "left_anti")
-    return kept.unionByName(changed.select(*orders.columns))
+    """Orders with every row whose id is in ``changed`` (full rows of these orders) replaced by it."""
+    others = [c for c in orders.columns if c != "id"]
+    joined = orders.join(changed.select("id", F.struct(*others).alias("_new")), "id", "left")
+    new = F.col("_new")
+    return joined.select("id", *[F.when(new.isNotNull(), new[c]).otherwise(F.col(c)).alias(c) for c in others]).select(*orders.columns)
 
 
 def _changed_full_rows(orders: DataFrame, changed: DataFrame) -> DataFrame:

@@ -28,21 +28,23 @@ def upward_walk(categories: DataFrame) -> DataFrame:
     itself.  Each round is checkpointed, so plans do not grow.
     """
     checkpoint_root(categories.sparkSession)
-    cats = categories.select("id", "parent_id").checkpoint(eager=True)
-    known = cats.select(F.col("id").alias("parent_id"))
-    # ``step`` is the ancestor at distance ``span``; categories whose walk ends before have none.
-    jumps = cats.join(known, "parent_id", "left_semi").select(F.col("id").alias("category_id"), F.col("parent_id").alias("step"))
-    walk = cats.select(F.col("id").alias("category_id"), F.col("id").alias("ancestor_id"), F.lit(0).alias("depth"))
+    cats = categories.select(F.col("id").alias("category_id"), F.col("parent_id").alias("ancestor_id")).checkpoint(eager=True)
+    known = cats.select(F.col("category_id").alias("ancestor_id"))
+    walk = cats.select("category_id", F.col("category_id").alias("ancestor_id"), F.lit(0).alias("depth"))
+    found = cats.join(known, "ancestor_id", "left_semi").filter("category_id != ancestor_id")
+    found = found.select("category_id", "ancestor_id", F.lit(1).alias("depth"))
     span = 1
     while True:
-        beyond = walk.select(F.col("category_id").alias("step"), "ancestor_id", (F.col("depth") + span).alias("depth"))
-        further = jumps.join(beyond, "step").select("category_id", "ancestor_id", "depth")
+        walk = walk.union(found)
+        # Walks that have not ended or come back yet go on from the ancestor at distance ``span``.
+        ends = found.filter(F.col("depth") == span).select("category_id", F.col("ancestor_id").alias("step"))
+        beyond = walk.filter("depth > 0").select(
+            F.col("category_id").alias("step"), "ancestor_id", (F.col("depth") + span).alias("depth")
+        )
+        further = ends.join(beyond, "step").select("category_id", "ancestor_id", "depth")
         found = further.join(walk, ["category_id", "ancestor_id"], "left_anti").checkpoint(eager=True)
         if found.isEmpty():
             return walk
-        walk = walk.union(found)
-        onward = jumps.select(F.col("category_id").alias("step"), F.col("step").alias("next"))
-        jumps = jumps.join(onward, "step").select("category_id", F.col("next").alias("step")).checkpoint(eager=True)
         span *= 2
 
 

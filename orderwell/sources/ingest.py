@@ -37,23 +37,15 @@ def _one_row_per_id(df: DataFrame, what: str, copies_allowed: bool) -> DataFrame
     """Collapse rows by ``id``; fail the job when an id has rows that may not share it.
 
     With ``copies_allowed`` identical rows collapse and only differing rows
-    fail; otherwise any second row fails.  The check is one aggregate on the
-    id, combined map-side, so repeated ids collapse before the shuffle.  Each
-    row crosses it once; copies are compared by a 64-bit hash of their values.
+    fail; otherwise any second row fails.  Copies collapse map-side, so a
+    heavily repeated id shrinks before the shuffle.  The check counts ids on
+    what that shuffle wrote, so the feed is read once.
     """
-    others = [c for c in df.columns if c != "id"]
-    # The hash passes over nulls, so it also takes where they are.
-    values = F.xxhash64(*others, *[F.isnull(c) for c in others])
-    agg = df.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.first(F.struct(*others)).alias("_row"),
-        F.min(values).alias("_lo"),
-        F.max(values).alias("_hi"),
-    )
-    clash = F.col("_lo") != F.col("_hi") if copies_allowed else F.col("_n") > 1
-    message = F.concat(F.lit(f"{what}: conflicting rows for id "), F.col("id"))
-    checked = agg.select("id", F.when(clash, F.raise_error(message)).otherwise(F.col("_row")).alias("_row"))
-    return checked.select("id", *[F.col("_row")[c].alias(c) for c in others])
+    once = df.distinct() if copies_allowed else df
+    clash = once.groupBy("id").count().filter("count > 1").agg(F.min("id").alias("id"))
+    clashing = clash.select("id").scalar()
+    message = F.concat(F.lit(f"{what}: conflicting rows for id "), clashing)
+    return once.filter(F.when(clashing.isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
 
 
 def _trimmed_ids(raw: DataFrame) -> DataFrame:
