@@ -13,7 +13,7 @@ of a thousand levels takes ten rounds of joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.functions.joins import sized_broadcast
@@ -119,15 +119,8 @@ def products_in_category(products: DataFrame, categories: DataFrame, root: str)
     return products.join(subtree, "category_id", "left_semi").select(*products.columns)
 
 
-def category_spend_rollup(orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per category: products, orders and revenue of everything at or below it.
-
-    Orders are first aggregated by their product's category (a partial
-    aggregate, so popular categories collapse map-side), then the
-    per-category figures are summed over the closure, which is
-    category-sized.  ``orders`` has one row per order; ``products`` has
-    ``product_id`` and ``category_id`` as delivered.
-    """
+def _category_figures(orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per category named by products: its number of products ``p``; its orders ``n`` and their revenue ``rev``."""
     prod = products.select("product_id", "category_id")
     by_product = orders.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_price").alias("rev")
@@ -143,6 +136,19 @@ def category_spend_rollup(orders: DataFrame, products: DataFrame, categories: Da
         .groupBy("category_id")
         .agg(F.count_distinct("product_id").alias("p"))
     )
+    return direct_products, direct_orders
+
+
+def category_spend_rollup(orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category: products, orders and revenue of everything at or below it.
+
+    Orders are first aggregated by their product's category (a partial
+    aggregate, so popular categories collapse map-side), then the
+    per-category figures are summed over the closure, which is
+    category-sized.  ``orders`` has one row per order; ``products`` has
+    ``product_id`` and ``category_id`` as delivered.
+    """
+    direct_products, direct_orders = _category_figures(orders, products)
     closure = category_closure(categories).select("ancestor_id", "category_id")
     # Per-category figures have at most one row per product category.
     rolled = (
@@ -163,6 +169,41 @@ def category_spend_rollup(orders: DataFrame, products: DataFrame, categories: Da
     )
 
 
+def category_change_impact(orders: DataFrame, products: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per category of the ``new`` tree, its products and revenue in the ``old`` tree and the new one.
+
+    ``category_id``, ``products_before``, ``products_after``,
+    ``products_gained`` (in the new tree only), ``products_lost`` (in the old
+    one only), ``revenue_before``, ``revenue_after``.  A product belongs to its
+    category and to every one above.  Orders are summed up per category once,
+    and only category-sized tables meet the trees.
+    """
+    pairs = category_closure(old).select("ancestor_id", "category_id", F.lit(True).alias("was")).join(
+        category_closure(new).select("ancestor_id", "category_id", F.lit(True).alias("is")), ["ancestor_id", "category_id"], "full"
+    )
+    was, now = F.coalesce("was", F.lit(False)), F.coalesce("is", F.lit(False))
+    direct_products, direct_orders = _category_figures(orders, products)
+    figures = pairs.join(sized_broadcast(direct_products, products), "category_id", "left").join(
+        sized_broadcast(direct_orders, products), "category_id", "left"
+    )
+
+    def products_in(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("p"))), F.lit(0)).cast("bigint")
+
+    def revenue_in(condition: Column) -> Column:
+        return F.coalesce(money_sum(F.when(condition, F.col("rev"))), zero_money())
+
+    impact = figures.groupBy(F.col("ancestor_id").alias("category_id")).agg(
+        products_in(was).alias("products_before"),
+        products_in(now).alias("products_after"),
+        products_in(now & ~was).alias("products_gained"),
+        products_in(was & ~now).alias("products_lost"),
+        revenue_in(was).alias("revenue_before"),
+        revenue_in(now).alias("revenue_after"),
+    )
+    return impact.join(new.select(F.col("id").alias("category_id")), "category_id", "left_semi")
+
+
 def upsert_categories(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """New ids inserted; known ids take the incoming name and parent, even a null parent."""
     cols = ["id", "name", "parent_id"]

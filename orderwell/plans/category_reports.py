@@ -83,6 +83,15 @@ def upsert_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def category_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the incoming category changes would do to each category's products and revenue; nothing is written."""
+    old = _categories(spark, data_dir)
+    incoming = ingest.ingest_categories(inputs.feed(spark, data_dir, "category_updates"))
+    orders = orders_once(inputs.feed(spark, data_dir, "purchase_orders"), ("product_id", "total_price"))
+    products = inputs.feed(spark, data_dir, "catalog_products").select(F.col("id").alias("product_id"), "category_id")
+    return H.category_change_impact(orders, products, old, H.upsert_categories(old, incoming))
+
+
 def backfill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories plus a root placeholder for every used but missing category id."""
     return H.backfill_categories(_categories(spark, data_dir), used_category_ids(spark, data_dir))

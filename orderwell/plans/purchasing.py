@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderwell.operators import forecast
 from orderwell.operators import purchasing as P
 from orderwell.plans import inputs
 from orderwell.session import work_dir
@@ -48,6 +49,11 @@ def supplier_dropout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.supplier_dropout_impact(_sources(spark, data_dir))
 
 
+def forecast_demand(spark: SparkSession, data_dir: str, start: str = "2024-10", months: int = 3) -> DataFrame:
+    """Units of each product likely to be ordered in each of ``months`` months from ``start`` on."""
+    return forecast.forecast_demand(inputs.orders(spark, data_dir, ("product_id", "quantity", "created_at")), start, months)
+
+
 # Reference SQL (DuckDB).
 REPEATED_ORDERS_SQL = """
 WITH o AS (SELECT DISTINCT id, supplier_id, product_id, quantity, created_at, total_price FROM purchase_orders

@@ -5,6 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 from orderwell.operators import hierarchy as H
+from orderwell.plans import category_reports, inputs
+from orderwell.sources.ingest import ingest_categories
 
 
 def _cats(spark):
@@ -84,3 +86,32 @@ def test_a_thousand_levels_and_a_long_cycle(spark):
     assert (ends["t00"].depth, ends["t00"].top_id, ends["t00"].ends) == (349, "l006", "cycle")
     cycles = H.category_cycles(cats).collect()
     assert {(r.category_id, r.cycle_size, r.cycle_id) for r in cycles} == {(i, 300, "l000") for i, _ in loop}
+
+
+def test_change_impact_counts_products_of_both_trees(spark, small_dir):
+    """Against sets of products gathered by walking up from each one in either tree."""
+    read = lambda name: inputs.feed(spark, small_dir, name)
+    old = {r.id: r.parent_id for r in ingest_categories(read("product_categories")).collect()}
+    new = old | {r.id: r.parent_id for r in ingest_categories(read("category_updates")).collect()}
+
+    def members(tree):
+        found = {c: set() for c in new}
+        for product, category in read("catalog_products").select("id", "category_id").collect():
+            seen = set()
+            while category in tree and category not in seen:
+                seen.add(category)
+                found[category].add(product)
+                category = tree[category]
+        return found
+
+    spend = {}
+    for _, product, total in inputs.orders(spark, small_dir, ["id", "product_id", "total_price"]).collect():
+        spend[product] = spend.get(product, Decimal(0)) + total
+    before, after = members(old), members(new)
+    want = {
+        (c, len(b), len(a), len(a - b), len(b - a), sum((spend.get(p, 0) for p in b), Decimal(0)), sum((spend.get(p, 0) for p in a), Decimal(0)))
+        for c, b, a in ((c, before[c], after[c]) for c in new)
+    }
+    got = {tuple(r) for r in category_reports.category_change_impact(spark, small_dir).collect()}
+    assert got == want
+    assert any(gained or lost for _, _, _, gained, lost, _, _ in want)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderwell.operators import purchasing as P
+from orderwell.operators.forecast import forecast_demand
 from orderwell.plans import purchasing as J
 from tests.oracle import assert_same, duck, rows_of_spark
 
@@ -79,3 +81,31 @@ def test_only_inactive_sources(spark):
     sources = P.source_prices(spark.createDataFrame(rows, ORDER), suppliers)
     assert [tuple(r) for r in P.supplier_switch_savings(sources).collect()] == [("P2", 2, 2, Decimal("1.50"), "S3", 1.0, 2.0)]
     assert [tuple(r) for r in P.supplier_dropout_impact(sources).collect()] == [("S3", 1, Decimal("1.00"), 1, Decimal("1.00"), 0.0)]
+
+
+def test_forecast_beats_simple_ones(spark, mid_dir):
+    """The error is at most nine tenths of last year's month and of the mean month."""
+    demand = {}
+    for product, month, units in duck(mid_dir).execute(
+        "SELECT product_id, strftime(created_at, '%Y-%m'), sum(quantity) FROM (SELECT DISTINCT id, product_id, created_at, quantity"
+        " FROM purchase_orders WHERE quantity > 0) GROUP BY ALL"
+    ).fetchall():
+        demand.setdefault(product, {})[month] = float(units)
+    rows = J.forecast_demand(spark, mid_dir).collect()
+    learned = {p for p, months in demand.items() if min(months) < "2024-10"}
+    assert Counter((r.product_id, r.month) for r in rows) == Counter((p, m) for p in learned for m in ("2024-10", "2024-11", "2024-12"))
+    year = [f"2023-{m}" for m in (10, 11, 12)] + [f"2024-0{m}" for m in range(1, 10)]
+
+    def error(forecast):
+        return sum((forecast(r) - demand[r.product_id].get(r.month, 0)) ** 2 for r in rows) ** 0.5
+
+    own = error(lambda r: r.units)
+    assert own <= 0.9 * error(lambda r: demand[r.product_id].get(f"2023{r.month[4:]}", 0))
+    assert own <= 0.9 * error(lambda r: sum(demand[r.product_id].get(m, 0) for m in year) / 12)
+
+
+def test_forecast_of_a_month_never_seen(spark):
+    rows = [order(1, quantity=6, at=dt.datetime(2024, 1, 5)), order(2, product="P2", quantity=2, at=dt.datetime(2024, 2, 5))]
+    orders = spark.createDataFrame([*rows, order(3, quantity=99, at=dt.datetime(2024, 12, 1))], ORDER)
+    got = {(r.product_id, r.month): r.units for r in forecast_demand(orders, "2024-12", 2).collect()}
+    assert got == {("P1", "2024-12"): 3.0, ("P2", "2024-12"): 1.0, ("P1", "2025-01"): 4.5, ("P2", "2025-01"): 1.5}
