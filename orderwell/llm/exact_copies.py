@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.llm.tables import chosen_rows, read_table, stored, text_bytes, text_key
+from orderwell.llm.tables import chosen_rows, joined_by_key, read_table, stored, text_bytes, text_key
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 PRIMES = (2_147_483_647, 2_147_483_629)  # the two largest below 2**31
@@ -134,12 +134,14 @@ def find_copies(docs: DataFrame, primes: tuple[int, int] = PRIMES) -> DataFrame:
     if _has_false_claims(docs, repeated, primes):
         claim = [*claim, "sha256"]
     best = F.min(F.struct(-F.col("n_points"), F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("row").alias("first")))
-    groups = prints.groupBy(*claim).agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-    return prints.join(groups, claim).select(
+    prints = prints.withColumn("claim", F.concat_ws(" ", *[F.hex(c) for c in claim]))
+    groups = prints.groupBy("claim").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size")).filter("group_size > 1")
+    alone = F.col("group_size").isNull()
+    return joined_by_key(prints, groups, "claim").select(
         "doc_id",
-        F.col("best.id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("best.first")).alias("kept"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("best.id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+        (alone | (F.col("row") == F.col("best.first"))).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"),
         "text_key",
     )
