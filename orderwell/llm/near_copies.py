@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.llm.components import components
-from orderwell.llm.tables import chosen_rows, read_table, stored, text_bytes, text_key
+from orderwell.llm.tables import chosen_rows, joined_by_key, read_table, stored, text_bytes, text_key
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
@@ -222,8 +222,8 @@ def _grouped(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CROWD) ->
     roots = components(near_links(values.select("value"), crowd)).withColumnRenamed("node", "value")
     rooted = values.join(roots, "value", "left").withColumn("root", F.coalesce("root", "value"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("value", "component_id", "root")
-    return prints.join(groups, "value").select(
+    groups = stored(rooted.join(lowest, "root").select(F.col("value").cast("string").alias("key"), "component_id", "root"), "groups")
+    return joined_by_key(prints.withColumn("key", F.col("value").cast("string")), groups, "key").select(
         "doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "root"
     )
 
