@@ -5,18 +5,26 @@ new shards of the same number.  How many bytes go from each old shard to each
 new one is a minimum-cost flow: bytes that stay are free, bytes that move cost
 one each, and every new shard takes its even share.
 
-Within an old shard documents lie one after the other in blocks, and the flows
-cut that line into intervals.  A larger shard has more blocks, not larger ones,
-as each block is sorted in one task.  A document goes where its first byte lies.  Those
-larger than a hundredth of a shard could upset the balance, so they are placed
-one by one first; there are at most a hundred for each new shard.
+The flow is over bytes, but documents move whole.  Those larger than a hundredth
+of a shard could upset the balance, so they come first, and there are at most a
+hundred for each new shard.  They fill what the flow leaves in place, the largest
+first, and only what does not fit there moves.  A second flow then spreads all
+others over the room that is left.  So no shard moves more than the least number
+of bytes and about one document.
+
+Within an old shard documents lie one after the other in blocks, and the flow
+cuts that line into intervals.  A larger shard has more blocks, not larger ones,
+as each block is sorted in one task.  A document goes where its first byte lies.
 """
 
 from __future__ import annotations
 
+from heapq import heapify, heapreplace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderwell.functions.joins import sized_broadcast
 from orderwell.llm.flows import Network
 from orderwell.llm.tables import read_table, stored, text_key
 from orderwell.session import work_dir
@@ -75,6 +83,33 @@ def even_capacities(loads: list[int], total: int) -> list[int]:
     return capacities
 
 
+def place_large(documents: list[tuple[int, int]], sizes: list[int], shards: int) -> list[int]:
+    """The new shard of each large document, given as (old shard, size), the largest first.
+
+    ``sizes`` are the bytes of the old shards, these documents included.
+    """
+    flows = moves(sizes, even_capacities([0] * shards, sum(sizes)))
+    staying = [flows.get((i, i), 0) for i in range(shards)]
+    small = [*sizes, *[0] * shards]
+    for old, size in documents:
+        small[old] -= size
+    loads, found = [0] * shards, []
+    for old, size in documents:
+        stays = old < shards and loads[old] + size <= staying[old]
+        found.append(old if stays else None)
+        if stays:
+            loads[old] += size
+    # Smaller documents that can stay keep their room.
+    loads = [load + min(small[i], staying[i] - load) for i, load in enumerate(loads)]
+    emptiest = [(load, i) for i, load in enumerate(loads)]
+    heapify(emptiest)
+    for nth, (old, size) in enumerate(documents):
+        if found[nth] is None:
+            load, found[nth] = emptiest[0]
+            heapreplace(emptiest, (load + size, found[nth]))
+    return found
+
+
 def _lined_up(rows: DataFrame, heavy: int) -> DataFrame:
     """Number the rows of each block and add how many lighter bytes lie before them in it."""
     line = Window.partitionBy("old", "block").orderBy(F.desc("size"), "doc_id", "text_key")
@@ -97,18 +132,18 @@ def reshard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     A null text has no bytes.  Rows that repeat, or have no doc_id, are placed
     each on their own.  An empty table gives no rows.  Further columns are left
-    out.  The numbers of files and blocks, not of rows, bound what the driver solves.
+    out.  The number of files, not of rows, bounds what the driver solves.
     """
     spark = docs.sparkSession
     rows = docs.select(
         F.input_file_name().alias("old"), "doc_id", "text", text_key().alias("text_key"), _size(F.col("text")).alias("size")
     )
     narrow = stored(rows.drop("text"), "sizes")
-    files = [(r["old"], r["bytes"]) for r in narrow.groupBy("old").agg(F.sum("size").alias("bytes")).collect()]
-    total = sum(size for _, size in files)
-    # A row for each file.
-    split = F.broadcast(
-        spark.createDataFrame([(name, max(BLOCKS, -(-size // BLOCK_BYTES))) for name, size in files], "old string, blocks long")
+    files = sorted((r["old"], r["bytes"]) for r in narrow.groupBy("old").agg(F.sum("size").alias("bytes")).collect())
+    names, sizes = [name for name, _ in files], [size for _, size in files]
+    number, total = {name: i for i, name in enumerate(names)}, sum(sizes)
+    split = sized_broadcast(
+        spark.createDataFrame([(name, max(BLOCKS, -(-size // BLOCK_BYTES))) for name, size in files], "old string, blocks long"), len(files)
     )
 
     def in_blocks(rows: DataFrame) -> DataFrame:
@@ -119,44 +154,34 @@ def reshard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     heavy = total // shards // HEAVY_SHARE
     lined = _lined_up(narrow, heavy)
 
-    # A row for each block.
-    blocks = narrow.groupBy("old", "block").agg(F.sum(F.when(F.col("size") <= heavy, F.col("size")).otherwise(0)).alias("light"))
-    blocks = sorted((r["old"], r["block"], r["light"]) for r in blocks.collect())
-    names = sorted({name for name, _, _ in blocks})
-    number = {name: i for i, name in enumerate(names)}
-
-    loads, placed_heavy = [0] * shards, []
     # At most shards * HEAVY_SHARE rows.
-    for r in lined.filter(F.col("size") > heavy).orderBy(F.desc("size"), "old", "block", "nth").collect():
-        home = number[r["old"]]
-        stays = home < shards and loads[home] + r["size"] <= total // shards
-        shard = home if stays else loads.index(min(loads))
-        loads[shard] += r["size"]
-        placed_heavy.append((r["old"], r["block"], r["nth"], shard))
-
-    sizes = [0] * len(names)
-    for name, _, light in blocks:
-        sizes[number[name]] += light
-    flows = moves(sizes, even_capacities(loads, sum(sizes)))
-    intervals, waiting = [], {i: [[j, n] for (k, j), n in sorted(flows.items()) if k == i] for i in range(len(names))}
-    for name, block, light in blocks:
-        start, queue = 0, waiting[number[name]]
-        while start < light:
-            end = min(light, start + queue[0][1])
-            intervals.append((name, block, start, end, queue[0][0]))
-            queue[0][1] -= end - start
-            start = end
-            if not queue[0][1]:
-                queue.pop(0)
-
-    # Both are bounded by the numbers of blocks and shards.
-    cut = F.broadcast(spark.createDataFrame(intervals, "old string, block int, first long, end long, to int"))
-    single = F.broadcast(spark.createDataFrame(placed_heavy, "old string, block int, nth int, alone int"))
+    large = lined.filter(F.col("size") > heavy).orderBy(F.desc("size"), "old", "block", "nth").collect()
+    homes = place_large([(number[r["old"]], r["size"]) for r in large], sizes, shards)
+    single = F.broadcast(
+        spark.createDataFrame([(r["old"], r["block"], r["nth"], home) for r, home in zip(large, homes, strict=True)], "old string, block int, nth int, alone int")
+    )
+    loads = [0] * shards
+    for r, home in zip(large, homes, strict=True):
+        loads[home] += r["size"]
+        sizes[number[r["old"]]] -= r["size"]
+
+    # Intervals of each file's line; a file has one more than it has cuts.
+    intervals, at = [], [0] * len(names)
+    for (old, new), amount in sorted(moves(sizes, even_capacities(loads, sum(sizes))).items()):
+        intervals.append((names[old], at[old], at[old] + amount, new))
+        at[old] += amount
+    cut = sized_broadcast(spark.createDataFrame(intervals, "old string, first long, end long, to int"), len(intervals))
+
+    # Where each block begins in its file's line.
+    light = F.sum(F.when(F.col("size") <= heavy, F.col("size")).otherwise(0))
+    above = Window.partitionBy("old").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = stored(narrow.groupBy("old", "block").agg(light.alias("light")), "blocks")
+    blocks = sized_broadcast(blocks.select("old", "block", F.coalesce(F.sum("light").over(above), F.lit(0)).alias("begins")), blocks.count())
 
     def placed(lined: DataFrame) -> DataFrame:
-        found = lined.join(single, ["old", "block", "nth"], "left")
-        inside = (found["old"] == cut["old"]) & (found["block"] == cut["block"]) & found["alone"].isNull()
-        inside &= (found["before"] >= cut["first"]) & (found["before"] < cut["end"])
+        found = lined.join(single, ["old", "block", "nth"], "left").join(blocks, ["old", "block"])
+        place = found["begins"] + found["before"]
+        inside = (found["old"] == cut["old"]) & found["alone"].isNull() & (place >= cut["first"]) & (place < cut["end"])
         return found.join(cut, inside, "left").select(
             *[found[c] for c in lined.columns], F.coalesce("alone", "to").alias("shard")
         )
@@ -164,7 +189,7 @@ def reshard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     part = ["shard", "old", "block"]
     counts = stored(placed(lined).groupBy(*part).agg(F.count(F.lit(1)).alias("n")), "counts")
     earlier = Window.partitionBy("shard").orderBy("old", "block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(counts.select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
+    offsets = sized_broadcast(counts.select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")), counts.count())
     within = F.row_number().over(Window.partitionBy("old", "block", "shard").orderBy("nth")) - 1
     result = placed(_lined_up(in_blocks(rows), heavy)).withColumn("within", within).join(offsets, part)
     result = result.select("old", "doc_id", "text", "size", "shard", (F.col("offset") + F.col("within")).alias("slot"))
