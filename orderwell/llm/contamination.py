@@ -3,11 +3,11 @@
 A passage is a run of consecutive words of a benchmark item.  Of the hashes of
 ``GRAM`` words in a row, every window of as many as fit into a passage keeps its
 smallest.  Wherever a document repeats a passage, both keep the same hash for
-it, so joining the few kept hashes misses no document.
+it, so joining the few kept hashes misses no passage.
 
-The documents that share a hash are then searched in full: hits are extended to
-whole passages by joining every run of their words, as text, with those of the
-benchmark.  Everything runs on built-in functions.
+A hit says where in the document the hash was kept.  From there it is extended to
+whole passages: only the runs of words whose window kept that hash are compared,
+as text, with those of the benchmark.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -40,19 +40,32 @@ def _at_each(array: str, size: int, value) -> Column:
     return F.slice(values, 1, F.greatest(F.size(array) - (size - 1), F.lit(0)))
 
 
-def _with_kept_hashes(texts: DataFrame, passages: list[int]) -> DataFrame:
-    """Replace ``words`` by the distinct hashes kept for passages of each length."""
+def _kept_hashes(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Replace ``words`` by the hashes kept for passages of each length: ``kept``, ``length`` and ``start``.
+
+    ``start`` is the first window that keeps the hash.  The next ones may keep it
+    too, up to as many as a passage has grams; then it is listed again.
+    """
+    others = [c for c in texts.columns if c != "words"]
     texts = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    for length in passages:
+    found = []
+    for length in lengths:
         gram = min(GRAM, length)
         window = length - gram + 1
-        hashed = _at_each("hashes", gram, lambda i, n=gram: F.xxhash64(*[F.get("hashes", i + j) for j in range(n)]))
-        texts = texts.withColumn(f"grams_{length}", hashed)
+        grams, least = f"grams_{length}", f"least_{length}"
+        texts = texts.withColumn(grams, _at_each("hashes", gram, lambda i, n=gram: F.xxhash64(*[F.get("hashes", i + j) for j in range(n)])))
+        smallest = F.col(grams)
         if window > 1:
-            least = _at_each(f"grams_{length}", window, lambda i, n=window, g=f"grams_{length}": F.least(*[F.get(g, i + j) for j in range(n)]))
-            texts = texts.withColumn(f"grams_{length}", least)
-    kept = F.array_distinct(F.concat(*[f"grams_{length}" for length in passages]))
-    return texts.withColumn("kept", kept).drop("words", "hashes", *[f"grams_{length}" for length in passages])
+            smallest = _at_each(grams, window, lambda i, n=window, g=grams: F.least(*[F.get(g, i + j) for j in range(n)]))
+        texts = texts.withColumn(least, smallest)
+        marked = _at_each(
+            least, 1, lambda i, n=window, v=least: F.when(
+                (i % n == 0) | (F.get(v, i) != F.get(v, i - 1)), F.struct(F.get(v, i).alias("kept"), F.lit(length).alias("length"), i.alias("start"))
+            ),
+        )
+        found.append(F.filter(marked, lambda m: m.isNotNull()))
+    texts = texts.select(*others, F.concat(*found).alias("found"))
+    return _exploded(texts, F.col("found"), "hit").select(*others, "hit.*")
 
 
 def _passages(words: str, length: Column | int) -> Column:
@@ -62,13 +75,27 @@ def _passages(words: str, length: Column | int) -> Column:
     return F.when(F.size(words) >= length, runs)
 
 
+def _extended(words: str, spans: str) -> Column:
+    """Every run of words that may have led to a hit, with its start, length and text."""
+
+    def around(hit: Column) -> Column:
+        length = hit["length"]
+        last = F.least(hit["start"] + length - F.least(length, F.lit(GRAM)), F.size(words) - length)
+        return F.transform(
+            F.sequence(hit["start"], last),
+            lambda i: F.struct(i.alias("start"), length.alias("length"), F.array_join(F.slice(words, i + 1, length), " ").alias("passage")),
+        )
+
+    return F.flatten(F.transform(spans, around))
+
+
 def _exploded(texts: DataFrame, array: Column, name: str) -> DataFrame:
     """A row for each element, with its position as ``start``.
 
     An inner explode would filter on the array's size first, and the optimizer
     would then compute the array again, inside out, for every single word.
     """
-    others = [c for c in texts.columns if c not in ("kept", "words")]
+    others = [c for c in texts.columns if c not in ("found", "spans", "words")]
     return texts.select(*others, F.posexplode_outer(array).alias("start", name)).filter(F.col(name).isNotNull())
 
 
@@ -88,27 +115,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not lengths:
         return docs.select("doc_id", text_key().alias("text_key"), F.lit(0).alias("n_hit"), F.array("doc_id").alias("items")).limit(0)
 
-    wanted = stored(
-        _exploded(_with_kept_hashes(items.select("words"), lengths), F.col("kept"), "kept").select("kept").distinct(), "benchmark-hashes"
-    )
+    wanted = stored(_kept_hashes(items.select("words"), lengths).select("kept", "length").distinct(), "benchmark-hashes")
     texts = docs.select("doc_id", text_key().alias("text_key"), words_of().alias("words"))
-    hashed = _exploded(_with_kept_hashes(texts, lengths), F.col("kept"), "kept")
-    found = hashed.drop("start").join(sized_broadcast(wanted, wanted.count()), "kept", "left_semi").select("doc_id", "text_key").distinct()
-    found = stored(found, "suspects")
+    hits = _kept_hashes(texts, lengths).join(sized_broadcast(wanted, wanted.count()), ["kept", "length"], "left_semi")
+    spans = stored(hits.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "length")).alias("spans")), "hits")
 
-    suspects = sized_broadcast(found.toDF("suspect", "suspect_text"), found.count())
+    suspects = sized_broadcast(spans.toDF("suspect", "suspect_text", "spans"), spans.count())
     searched = docs.select("doc_id", text_key().alias("text_key"), "text").join(
-        suspects, F.col("doc_id").eqNullSafe(F.col("suspect")) & (F.col("text_key") == F.col("suspect_text")), "left_semi"
+        suspects, F.col("doc_id").eqNullSafe(F.col("suspect")) & (F.col("text_key") == F.col("suspect_text"))
     )
-    searched = searched.select("doc_id", "text_key", words_of().alias("words"))
-    runs = [_exploded(searched, _passages("words", n), "passage").withColumn("n", F.lit(n)) for n in lengths]
-    for more in runs[1:]:
-        runs[0] = runs[0].unionByName(more)
+    searched = searched.select("doc_id", "text_key", words_of().alias("words"), "spans")
+    runs = _exploded(searched, _extended("words", "spans"), "run").select("doc_id", "text_key", "run.*")
     known = _exploded(items, _passages("words", F.col("length")), "passage")
     known = stored(known.groupBy("passage").agg(F.collect_set("item_id").alias("item_ids")), "benchmark-passages")
-    hits = runs[0].join(sized_broadcast(known, known.count()), "passage")
-    spans = hits.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end")))).alias("spans"),
+    repeated = runs.join(sized_broadcast(known, known.count()), "passage")
+    spans = repeated.groupBy("doc_id", "text_key").agg(
+        F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("items"),
     )
     covered = F.aggregate(
