@@ -162,19 +162,21 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
+def keep_identified(docs: DataFrame, languages: list[str] | None = None, unlabelled_stay: bool = False) -> DataFrame:
     """The rows of ``docs``, all columns, whose text is in one of ``languages``, or in any that was learned.
 
     Texts that are ``und`` go.  Where nothing could be learned, for want of rows
     with a lang, every text with a letter stays; if ``languages`` are asked for,
-    that is an error, as no text can be told to be in one.
+    that is an error, as no text can be told to be in one, unless ``unlabelled_stay``.
+    A null or empty text goes.  Rows that repeat, or have no doc_id, are judged each
+    on their own.
 
     The score does not decide: some texts in a learned language score as low as
     texts in others, so a least score would lose them.
     """
     model = train(docs.filter(~held_out()))
     if model is None:
-        if languages is not None and not docs.isEmpty():
+        if languages is not None and not unlabelled_stay and not docs.isEmpty():
             raise ValueError("no document with a lang to learn languages from")
         return docs.filter(_has_letter())
     found = _predicted(docs, model)["lang"]
