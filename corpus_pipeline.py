@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwell.llm import contamination, exact_copies, language, near_copies, packing
 from orderwell.llm.tables import read_table, stored
 
+# Languages the corpus is built for.
+LANGUAGES = ["de", "en", "es", "fr"]
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the identifier has learned; texts without a letter are in none."""
-    return language.keep_identified(docs)
+def in_wanted_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents whose text is identified as one of ``LANGUAGES``; texts without a letter are in none.
+
+    Where no document has a lang to learn from, all texts with a letter stay.
+    """
+    return language.keep_identified(docs, LANGUAGES, unlabelled_stay=True)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +49,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Stage]] = [
-    ("language identification", known_language),
+    ("language identification", in_wanted_language),
     ("exact copies", without_copies),
     ("near copies", without_near_copies),
     ("benchmark decontamination", without_benchmark),
