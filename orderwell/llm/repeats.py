@@ -6,11 +6,13 @@ segments of strings with one anchor, and only segments whose anchor occurs more
 than once can hold repeats.  Those are gathered by anchor, each distinct segment
 once with its first place in the corpus.
 
-Where an anchor has several distinct segments, their suffixes are sorted as one
-collection, column by column: each round puts one more byte in front of every
-segment's suffix, and the new order follows from the old one and those bytes, as
-in the construction of a Burrows-Wheeler transform.  Neighbours that share
-``LENGTH`` bytes are the same string, and the earliest of them stays.
+Segments with one anchor may still have no string in common, so only the pieces
+of them whose strings have a hash that occurs again go on, each distinct piece
+once.  Their suffixes are sorted as one collection, column by column: each round
+puts one more byte in front of every piece's suffix, and the new order follows
+from the old one and those bytes, as in the construction of a Burrows-Wheeler
+transform.  Neighbours that share ``LENGTH`` bytes are the same string, and the
+earliest of them stays.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ SEGMENT_STRINGS = 128
 FILTER_BITS = 1 << 28
 _GRAMS = LENGTH - GRAM + 1
 _PART = 1 << 20
-# Segments sorted together; few enough for a processor's cache.
-_COLLECTION = 256
+# Segments solved together; what is sorted of them fits a processor's cache.
+_COLLECTION = 1024
 # Bytes of segments that a task holds to find copies among them.
 _HELD_BYTES = 1 << 26
 _ODD_1, _ODD_2, _ODD_3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
@@ -178,43 +180,80 @@ def _first_places(collection: list[bytes], doc: np.ndarray, start: np.ndarray) -
     return segment[first], offset[first]
 
 
-def _repeat_within(joined: bytes, lengths: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """Which segments may hold a string twice: those with their anchor at several places."""
-    row = np.repeat(np.arange(len(lengths)), lengths)[: len(joined) - GRAM + 1]
-    inside = np.arange(len(row)) <= np.cumsum(lengths)[row] - GRAM
-    grams = _grams(joined)[: len(row)]
-    return np.bincount(row[(grams == anchor[row]) & inside], minlength=len(lengths)) > 1
+def _repeated_strings(joined: bytes, at: np.ndarray) -> np.ndarray:
+    """Which of the strings that start ``at`` these bytes have a hash that another one has too.
+
+    Only these can be equal to another, so only these need sorting.
+    """
+    strings = np.empty(len(at), np.uint64)
+    for i in range(0, len(at), _PART):
+        places = at[i : i + _PART]
+        begin = int(places[0])
+        grams = _grams(joined[begin : int(places[-1]) + LENGTH])
+        count = len(grams) - LENGTH + GRAM
+        mixed = grams[:count].copy()
+        for further in (*range(GRAM, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+            mixed *= _ODD_1
+            mixed ^= grams[further : further + count]
+        strings[i : i + _PART] = mixed[places - begin]
+    order = np.argsort(strings)
+    strings = strings[order]
+    same = strings[1:] == strings[:-1]
+    repeated = np.zeros(len(at), bool)
+    repeated[order[1:][same]] = True
+    repeated[order[:-1][same]] = True
+    return repeated
+
+
+def _runs(marked: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first, last) of the runs of marked strings that stay in one row."""
+    if not len(marked):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    edge = row[1:] != row[:-1]
+    begins = marked & np.concatenate([[True], edge | ~marked[:-1]])
+    ends = marked & np.concatenate([edge | ~marked[1:], [True]])
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def _document_ranks(rows: pa.Table) -> np.ndarray:
+    """Numbers that order the rows' documents; rows of one document share theirs."""
+    keys = [rows.column("text_key").to_numpy(), pc.fill_null(rows.column("id"), 0).to_numpy(), rows.column("no_id").to_numpy()]
+    order = np.lexsort(keys)
+    new = np.zeros(len(order), bool)
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(new)
+    return ranks
 
 
 def _kept_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads distinct segments sorted by anchor; gives the runs of strings that occur there first."""
 
     def solved(rows: pa.Table) -> pa.RecordBatch:
-        anchor = rows.column("anchor").to_numpy()
-        change = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        sizes = np.repeat(np.diff(np.append(change, len(anchor))), np.diff(np.append(change, len(anchor))))
-        data = rows.column("data")
         start = rows.column("start").to_numpy()
-        lengths = pc.binary_length(data).to_numpy()
-        plain = (sizes == 1) & ~_repeat_within(b"".join(data.to_pylist()), lengths, anchor.view(np.uint64))
-        alone = np.flatnonzero(plain)
-        parts = [(alone, start[alone], start[alone] + lengths[alone] - LENGTH + 1)]
-        several = np.flatnonzero(~plain)
-        if len(several):
-            ranks = rows.select(["no_id", "id", "text_key"]).take(several).to_pandas()
-            ranks = ranks.groupby(["no_id", "id", "text_key"], dropna=False).ngroup().to_numpy()
-            segment, offset = _first_places(data.take(several).to_pylist(), ranks, start[several])
-            order = np.lexsort([offset, segment])
-            segment, offset = segment[order], offset[order]
-            begins = np.concatenate([[True], (segment[1:] != segment[:-1]) | (offset[1:] != offset[:-1] + 1)])
-            runs = np.flatnonzero(begins)
-            last = np.append(runs[1:], len(segment)) - 1
-            rows_at = several[segment[runs]]
-            parts.append((rows_at, start[rows_at] + offset[runs], start[rows_at] + offset[last] + 1))
-        at, first, end = (np.concatenate(x) for x in zip(*parts, strict=True))
-        docs = rows.select(["id", "text_key"]).take(at).combine_chunks()
+        joined = b"".join(rows.column("data").to_pylist())
+        strings = pc.binary_length(rows.column("data")).to_numpy() - LENGTH + 1
+        row = np.repeat(np.arange(len(rows)), strings)
+        at = np.arange(len(row)) + row * (LENGTH - 1)  # in the joined segments
+        place = np.arange(len(row)) + np.repeat(start - np.cumsum(strings) + strings, strings)  # in the document
+        repeated = _repeated_strings(joined, at)
+        kept = ~repeated
+        begin, last = _runs(repeated, row)
+        if len(begin):
+            ranks = _document_ranks(rows)[row[begin]]
+            # The earliest of equal pieces stands for all of them.
+            pieces: dict[bytes, int] = {}
+            for i in np.lexsort([place[begin], ranks]).tolist():
+                pieces.setdefault(joined[at[begin[i]] : at[last[i]] + LENGTH], i)
+            chosen = np.fromiter(pieces.values(), np.int64, len(pieces))
+            piece, offset = _first_places(list(pieces), ranks[chosen], place[begin[chosen]])
+            kept[begin[chosen[piece]] + offset] = True
+        first, last = _runs(kept, row)
+        docs = rows.select(["id", "text_key"]).take(row[first]).combine_chunks()
         return pa.RecordBatch.from_arrays(
-            [*(c.combine_chunks() for c in docs.columns), pa.array(first), pa.array(end)], names=["id", "text_key", "first", "end"]
+            [*(c.combine_chunks() for c in docs.columns), pa.array(place[first]), pa.array(place[last] + 1)],
+            names=["id", "text_key", "first", "end"],
         )
 
     held: pa.Table | None = None
