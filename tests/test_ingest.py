@@ -134,3 +134,17 @@ def test_csv_dataset_loads_like_parquet(spark, small_dir, scratch_dir):
         spark, f"{scratch_dir}/csv", f"{scratch_dir}/csv-out", multi_line=True).collect()}
     from_parquet = {r.table_name: r.row_count for r in loading.load_into(spark, small_dir, f"{scratch_dir}/pq-out").collect()}
     assert from_csv == from_parquet
+
+
+def test_orders_read_in_part_shuffle_only_that_part(spark):
+    schema = "id string, supplier_id string, status string, warehouse string, notes string, version int, flagged boolean"
+    row = ("a", "s1", "pending", "w", None, 0, False)
+    copies = spark.createDataFrame([row, row, ("b", "s2", "shipped", None, None, 0, False)], schema)
+    narrow = ingest.with_other_columns_hashed(copies, ["status"])
+    assert narrow.columns == ["id", "status", "_others"]
+    got = sorted(tuple(r) for r in ingest.orders_from_hashed(narrow).collect())
+    assert got == [("a", "pending", 0, False), ("b", "shipped", 0, False)]
+    # The same value in another of the unread columns is a conflict, not a copy.
+    moved = copies.unionByName(spark.createDataFrame([("a", "s1", "pending", None, "w", 0, False)], schema))
+    with pytest.raises((PySparkException, Py4JJavaError), match="conflicting rows for id a"):
+        ingest.orders_from_hashed(ingest.with_other_columns_hashed(moved, ["status"])).collect()
