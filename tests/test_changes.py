@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderwell.operators import changes as C
 from orderwell.plans import command_jobs as CJ
@@ -190,6 +191,14 @@ def test_bulk_rules(spark):
     assert after["c"].flagged and after["c"].version == 2 and after["c"].updated_at == T0 + dt.timedelta(days=2)
 
 
+def test_deliveries_of_few_events_are_spread_over_tasks(spark):
+    subs = spark.range(50).select(F.col("id").cast("string").alias("subscriber_id"), F.lit(None).cast("string").alias("supplier_id"))
+    order_events = spark.createDataFrame([], "seq long, supplier_id string, payload string")
+    bulk_events = spark.range(40).select(F.col("id").cast("string").alias("job_id"), F.lit("{}").alias("payload")).coalesce(1)
+    tasks = C.route_events(order_events, bulk_events, subs).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 2000
+
+
 def test_routing(spark):
     subs = spark.createDataFrame(
         [("all", None), ("mine", "s1"), ("other", "s9")], "subscriber_id string, supplier_id string")
